@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from minutely.functions.payload import parse_once
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import parse_instant
 from minutely.schemas import (
@@ -73,16 +74,18 @@ def decode_stats(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     exactly. A value that is not a JSON object gives nulls in all four. The
     message key is ignored. ``keep`` names record columns carried along.
     """
-    parsed = F.from_json(decode_utf8(value), CHANGELOG_VALUE_SCHEMA)
+    kept = [c for c in keep if c in records.columns]
+    once = parse_once(records, ["partition", "offset", *kept], _v=F.from_json(decode_utf8(value), CHANGELOG_VALUE_SCHEMA))
+    parsed = F.col("_v")
     city = parsed[WIRE_CITY]
-    return records.select(
+    return once.select(
         "partition",
         "offset",
         parse_instant(parsed[WIRE_EVENT_TIME]).alias("window_start"),
         parsed[WIRE_AVG_AGE].alias("avg_age"),
         parsed[WIRE_COUNT].alias("event_count"),
         F.when(F.schema_of_variant(city) == "STRING", F.try_variant_get(city, "$", "string")).alias("city"),
-        *[c for c in keep if c in records.columns],
+        *kept,
     )
 
 

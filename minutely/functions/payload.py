@@ -55,6 +55,20 @@ def payload_variants(text: Column) -> Column:
     return F.from_json(text, "map<string,variant>")
 
 
+def parse_once(df: DataFrame, keep: list[Column | str], **parsed: Column) -> DataFrame:
+    """Select ``keep`` and each parsed expression as a column, evaluating each expression once per row.
+
+    Taking several fields out of one ``from_json`` would otherwise let the
+    optimizer split it into one parse per field, and a filter on a parsed
+    field pushed below the projection would parse again. Emitting the parsed
+    values from a one-row generator keeps a single parse whatever the later
+    projections and filters are; filters on the kept columns still move
+    below it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def is_object(text: Column) -> Column:
     """True when the text yields a JSON object under the payload rule."""
     return payload_keys(text).isNotNull()
@@ -76,14 +90,17 @@ def parse_events(
     ``is_object``, telling whether the payload was a JSON object at all.
     """
     text = decode_utf8(value)
-    p = parse_payload(text)
-    extra = [F.col(c) for c in keep]
+    parsed = {"_p": parse_payload(text)}
     if with_object:
-        extra.append(is_object(text).alias("is_object"))
-    return envelopes.select(
+        parsed["is_object"] = is_object(text)
+    base = ["partition", "offset", F.col(ts).alias("ts"), *keep]
+    once = parse_once(envelopes, base, **parsed)
+    p = F.col("_p")
+    extra = [F.col(c) for c in keep] + ([F.col("is_object")] if with_object else [])
+    return once.select(
         "partition",
         "offset",
-        F.col(ts).alias("ts"),
+        "ts",
         p[WIRE_FIRST_NAME].alias("first_name"),
         p[WIRE_LAST_NAME].alias("last_name"),
         p[WIRE_AGE].alias("age"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from minutely.functions.payload import field_status, parse_events, payload_variants
+from minutely.functions.payload import field_status, parse_events, parse_once, payload_variants
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import utc_day
 from minutely.schemas import PAYLOAD_WIRE_FIELDS
@@ -25,14 +25,18 @@ def field_quality(envelopes: DataFrame, value: str = "value") -> DataFrame:
     counts all others and repeats on every row. One pass with conditional
     sums, then four output rows.
     """
-    fields = payload_variants(decode_utf8(value))
-    statuses = {name: field_status(fields, name) for name in PAYLOAD_WIRE_FIELDS}
-    sums = [F.sum(F.when(fields.isNull(), 1).otherwise(0)).alias("not_object")]
-    for i, name in enumerate(PAYLOAD_WIRE_FIELDS):
+    once = parse_once(envelopes, [], _m=payload_variants(decode_utf8(value)))
+    fields = F.col("_m")
+    judged = once.select(
+        fields.isNull().alias("not_object"),
+        *[field_status(fields, name).alias(f"s{i}") for i, name in enumerate(PAYLOAD_WIRE_FIELDS)],
+    )
+    sums = [F.count(F.when(F.col("not_object"), 1)).alias("not_object")]
+    for i, _ in enumerate(PAYLOAD_WIRE_FIELDS):
         for status in _STATUSES:
-            hit = fields.isNotNull() & (statuses[name] == status)
-            sums.append(F.sum(F.when(hit, 1).otherwise(0)).alias(f"f{i}_{status}"))
-    totals = envelopes.agg(*sums)
+            hit = ~F.col("not_object") & (F.col(f"s{i}") == status)
+            sums.append(F.count(F.when(hit, 1)).alias(f"f{i}_{status}"))
+    totals = judged.agg(*sums)
     rows = [
         F.struct(
             F.lit(name).alias("field"),

@@ -70,7 +70,12 @@ def _misra_gries(column: str, capacity: int):
                 # each such step removes at least (capacity+1) x cut records.
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"item": list(counters), "estimate": list(counters.values())}, columns=["item", "estimate"])
+        yield pd.DataFrame(
+            {
+                "item": pd.Series(list(counters), dtype=object),
+                "estimate": pd.Series(list(counters.values()), dtype="int64"),
+            }
+        )
 
     return summarize
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutely.functions.messages import decode_stats, encode_stats
-from minutely.functions.payload import has_known_field, parse_events, payload_keys
+from minutely.functions.payload import has_known_field, parse_events, parse_once, payload_keys
 from minutely.functions.text import decode_utf8
 from minutely.operators import reports
 from minutely.operators.upsert import changelog_items, reject_reason
@@ -175,7 +175,7 @@ def start_receiver(
 
 def decode_with_flag(records: DataFrame) -> DataFrame:
     """Decoded changelog records keeping ``value`` and ``timestamp``, plus ``is_object``."""
-    flagged = records.select("*", payload_keys(decode_utf8("value")).isNotNull().alias("is_object"))
+    flagged = parse_once(records, [F.col(c) for c in records.columns], is_object=payload_keys(decode_utf8("value")).isNotNull())
     return decode_stats(flagged, keep=("timestamp", "value", "is_object"))
 
 
@@ -210,14 +210,16 @@ def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     return firsts.select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "value", "timestamp")
 
 
-def quarantine_reason(value: str = "value") -> F.Column:
-    """Why a record carries no usable resident payload, or null when it does."""
-    keys = payload_keys(decode_utf8(value))
-    return (
+def with_quarantine_reason(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason``: why a record carries no usable resident payload, or null when it does."""
+    once = parse_once(records, [F.col(c) for c in records.columns], _k=payload_keys(decode_utf8(value)))
+    keys = F.col("_k")
+    reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
         .when(keys.isNull(), F.lit("not_object"))
         .when(~has_known_field(keys), F.lit("no_known_field"))
     )
+    return once.withColumn("reason", reason).drop("_k")
 
 
 def start_quarantine(
@@ -232,7 +234,7 @@ def start_quarantine(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            flagged = batch.withColumn("reason", quarantine_reason())
+            flagged = with_quarantine_reason(batch)
             flagged.where(F.col("reason").isNotNull()).select(
                 "partition", "offset", "timestamp", "reason", decode_utf8("value").alias("text")
             ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
