@@ -31,7 +31,7 @@ from minutely.session import run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
 from minutely.sources import tables
 from minutely.sources.synthetic import DEFAULT_START, generate_events
-from minutely.sources.topics import stream_topic, write_topic
+from minutely.sources.topics import backlog_partitions, stream_topic, write_topic
 from minutely.streaming import jobs as streams
 from minutely.streaming import table as stats_table
 
@@ -44,14 +44,20 @@ def _events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return parse_events(tables.raw_messages(spark, data_dir), **kw)
 
 
-def _raw_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """A file topic as a stream, spread over the cluster when its files split into too few tasks."""
     use_utc(spark)
-    return stream_topic(spark, data_dir, f"{tables.RAW_TOPIC_TABLE}.parquet", max_files_per_trigger)
+    target = spark.sparkContext.defaultParallelism
+    spread_to = target if backlog_partitions(spark, folder, file_glob) < target else None
+    return stream_topic(spark, folder, file_glob, min_partitions=spread_to)
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _topic_stream(spark, data_dir, f"{tables.RAW_TOPIC_TABLE}.parquet")
 
 
 def _changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return stream_topic(spark, data_dir, f"{tables.CHANGELOG_TABLE}.parquet")
+    return _topic_stream(spark, data_dir, f"{tables.CHANGELOG_TABLE}.parquet")
 
 
 def _decoded_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,7 +569,7 @@ def resident_stats_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         _raw_stream(spark, data_dir), f"{out}/checkpoints/window", changelog_dir=f"{out}/changelog"
     )
     streams.run(window_q)
-    changelog = stream_topic(spark, f"{out}/changelog")
+    changelog = _topic_stream(spark, f"{out}/changelog")
     table_dir = f"{out}/table"
     receiver_q = streams.start_receiver(changelog, table_dir, f"{out}/rejects", f"{out}/checkpoints/receiver")
     streams.run(receiver_q)

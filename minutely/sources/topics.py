@@ -26,18 +26,33 @@ def stream_topic(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read a folder of Parquet topic files as a stream, from the first file.
 
     ``file_glob`` picks the topic's files when the folder holds other tables
     too. ``max_files_per_trigger`` splits the backlog into micro-batches.
+    ``min_partitions`` spreads each micro-batch over that many tasks, hashed
+    on (partition, offset); leave it unset when the files already split into
+    enough tasks.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if min_partitions:
+        stream = stream.repartition(min_partitions, "partition", "offset")
+    return stream
+
+
+def backlog_partitions(spark: SparkSession, folder: str, file_glob: str | None = None) -> int:
+    """How many tasks a batch scan of the topic files present now splits into."""
+    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder).rdd.getNumPartitions()
 
 
 def stream_kafka_topic(
@@ -52,11 +67,14 @@ def stream_kafka_topic(
     Needs the Kafka connector on the classpath. ``starting_offsets`` is
     ``earliest`` so a new job reads the topic from its first record.
     """
+    # A topic has few partitions; minPartitions splits them into more tasks
+    # without a shuffle, so parsing uses the whole cluster.
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
     )
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
