@@ -90,7 +90,7 @@ def parse_events(
     ``is_object``, telling whether the payload was a JSON object at all.
     """
     text = decode_utf8(value)
-    parsed = {"_p": parse_payload(text)}
+    parsed = {"_p": parse_payload(text), "_t": text}
     if with_object:
         parsed["is_object"] = is_object(text)
     base = ["partition", "offset", F.col(ts).alias("ts"), *keep]
@@ -101,14 +101,27 @@ def parse_events(
         "partition",
         "offset",
         "ts",
-        p[WIRE_FIRST_NAME].alias("first_name"),
-        p[WIRE_LAST_NAME].alias("last_name"),
+        scalar_text(p[WIRE_FIRST_NAME], F.col("_t"), WIRE_FIRST_NAME).alias("first_name"),
+        scalar_text(p[WIRE_LAST_NAME], F.col("_t"), WIRE_LAST_NAME).alias("last_name"),
         p[WIRE_AGE].alias("age"),
-        p[WIRE_CITY].alias("city"),
+        scalar_text(p[WIRE_CITY], F.col("_t"), WIRE_CITY).alias("city"),
         *extra,
     )
 
 
+def scalar_text(field: Column, text: Column, name: str) -> Column:
+    """A parsed text field, or null when the JSON value was an object or an array.
+
+    The fixed-schema parser renders a nested value as its JSON text. Only text
+    that begins with a bracket can be one, so only those rare rows are parsed
+    again with the value's JSON type kept.
+    """
+    kind = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name])
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    maybe_nested = field.startswith("{") | field.startswith("[")
+    return F.when(maybe_nested & nested, F.lit(None).cast("string")).otherwise(field)
+
+
 def variant_kind(v: Column) -> Column:
     """The JSON type name of a variant value, e.g. ``STRING`` or ``BIGINT``."""
     return F.schema_of_variant(v)

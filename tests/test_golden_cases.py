@@ -52,6 +52,9 @@ PARSE_CASES = [
     (None, (None, None, None, None)),
     ("[" + BASE + "]", (None, None, None, None)),
     (" \n" + BASE + BASE.replace('"A"', '"Z"'), ("A", "B", 30, "X")),
+    ('{"miasto zamieszkania":{"x":1},"imię":"{not nested"}', ("{not nested", None, None, None)),
+    ('{"miasto zamieszkania":[1,2],"nazwisko":"[x]"}', (None, "[x]", None, None)),
+    ('{"miasto zamieszkania":"{\\"x\\":1}","nazwisko":true}', (None, "true", None, '{"x":1}')),
 ]
 
 
