@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutely.functions.times import utc_hour, utc_minute
+from minutely.session import materialize
 
 _HOUR_US = 3600 * 1_000_000
 
@@ -51,20 +52,21 @@ def activity_span(events: DataFrame) -> DataFrame:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Events per (city, UTC hour) for records with a city."""
-    return events.where(F.col("city").isNotNull()).groupBy("city", utc_hour("ts").alias("hour")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("events")
-    )
+    """Records per (city, UTC hour), the null city included.
+
+    Every hourly report starts from this one small table, so the raw topic is
+    read and parsed once per report.
+    """
+    return events.groupBy("city", utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).cast("bigint").alias("events"))
 
 
-def hour_range(events: DataFrame) -> DataFrame:
-    """One row: the first and last UTC hour holding any record, and the number of hours between."""
-    bounds = events.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    lo, hi = utc_hour("lo"), utc_hour("hi")
+def hour_range(counts: DataFrame) -> DataFrame:
+    """One row: the first and last hour of the counts, and the number of hours between."""
+    bounds = counts.agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
     return bounds.select(
-        lo.alias("first_hour"),
-        hi.alias("last_hour"),
-        ((F.unix_micros(hi) - F.unix_micros(lo)) / F.lit(_HOUR_US) + 1).cast("bigint").alias("hours"),
+        "first_hour",
+        "last_hour",
+        ((F.unix_micros("last_hour") - F.unix_micros("first_hour")) / F.lit(_HOUR_US) + 1).cast("bigint").alias("hours"),
     )
 
 
@@ -72,16 +74,18 @@ def traffic_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """(city, hour) pairs whose event count is at least ``threshold`` standard deviations above the city's mean.
 
     Mean and population standard deviation run over every hour of the
-    table's hour range, hours without records counting 0. Zero hours are
-    never materialised: the sums of counts and squared counts over busy hours
-    give both moments, and only busy hours can exceed a positive threshold.
+    table's hour range (records without a city count for the range), hours
+    without records counting 0. Zero hours are never materialised: the sums
+    of counts and squared counts over busy hours give both moments, and only
+    busy hours can exceed a positive threshold.
     """
-    counts = hourly_counts(events)
+    all_counts = materialize(hourly_counts(events))
+    counts = all_counts.where(F.col("city").isNotNull())
     moments = counts.groupBy("city").agg(
         F.sum(F.col("events").cast("decimal(38,0)")).alias("s1"),
         F.sum((F.col("events") * F.col("events")).cast("decimal(38,0)")).alias("s2"),
     )
-    stats = with_row(moments, hour_range(events).select("hours"))
+    stats = with_row(moments, hour_range(all_counts).select("hours"))
     h = F.col("hours").cast("decimal(38,0)")
     variance = ((h * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")) / (F.col("hours").cast("double") ** 2)
     stats = stats.select(
@@ -94,10 +98,10 @@ def traffic_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     return scored.where(F.col("z") >= threshold).select("city", "hour", "events", "mean", "stddev", "z")
 
 
-def hourly_profile(events: DataFrame) -> DataFrame:
-    """Mean events per (city, hour of day) over the days of the table's hour range."""
-    counts = hourly_counts(events)
-    days = hour_range(events).select((F.col("hours") / F.lit(24.0)).alias("days"))
+def hourly_profile(all_counts: DataFrame) -> DataFrame:
+    """Mean events per (city, hour of day) over the days of the counts' hour range."""
+    days = hour_range(all_counts).select((F.col("hours") / F.lit(24.0)).alias("days"))
+    counts = all_counts.where(F.col("city").isNotNull())
     profile = counts.groupBy("city", F.hour("hour").alias("hour_of_day")).agg(F.sum("events").alias("total"))
     return with_row(profile, days).select(
         "city", "hour_of_day", (F.col("total") / F.greatest(F.col("days"), F.lit(1.0))).alias("rate")
@@ -111,8 +115,9 @@ def forecast_hourly(events: DataFrame, horizon: int = 24) -> DataFrame:
     over the observed days (a seasonal mean). Future hours are generated per
     city with ``sequence``, never as a product with another table.
     """
-    profile = hourly_profile(events)
-    last = hour_range(events).select("last_hour")
+    all_counts = materialize(hourly_counts(events))
+    profile = hourly_profile(all_counts)
+    last = hour_range(all_counts).select("last_hour")
     cities = with_row(profile.select("city").distinct(), last)
     future = cities.select(
         "city",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIR_CONF = "spark.checkpoint.dir"
 
@@ -29,9 +29,11 @@ def shared_dir(spark: SparkSession) -> str:
     is required, because a machine-local folder is not visible to executors.
     """
     configured = spark.conf.get(_LOCAL_DIR_CONF, None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
@@ -55,3 +57,14 @@ def stable_dir(spark: SparkSession, job: str, name: str) -> str:
     """A folder for ``job`` that stays the same across runs with the same ``name``."""
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name)
     return f"{shared_dir(spark)}/minutely/{job}/{safe}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For small intermediate tables that several branches of a job read: the
+    input they come from is then scanned and parsed once, and the lineage is
+    cut, so a lost executor does not recompute them from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
