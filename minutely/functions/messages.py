@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from minutely.functions.payload import parse_once
 from minutely.functions.text import decode_utf8
@@ -89,22 +87,26 @@ def decode_stats(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     )
 
 
-@F.pandas_udf(BinaryType())
-def _ascii_json(first: pd.Series, last: pd.Series, age: pd.Series, city: pd.Series) -> pd.Series:
-    # json.dumps escapes every non-ASCII character as \uXXXX, as the producer does.
-    out = []
-    for f, n, a, c in zip(first, last, age, city):
-        obj = {}
-        if f is not None and f == f:
-            obj[WIRE_FIRST_NAME] = f
-        if n is not None and n == n:
-            obj[WIRE_LAST_NAME] = n
-        if a is not None and a == a:
-            obj[WIRE_AGE] = int(a)
-        if c is not None and c == c:
-            obj[WIRE_CITY] = c
-        out.append(json.dumps(obj).encode("ascii"))
-    return pd.Series(out, dtype=object)
+# Escapes the producer's JSON encoder writes for quote, backslash and these
+# control characters; any other character below U+0020, U+007F and every
+# character above it is written as \uXXXX (UTF-16 code units, lower-case hex).
+_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def _escape_char(c: Column) -> Column:
+    code = F.ascii(c)
+    unicode_escape = F.regexp_replace(F.lower(F.hex(F.encode(c, "UTF-16BE"))), "(.{4})", r"\\u$1")
+    out = None
+    for raw, escaped in _SHORT_ESCAPES.items():
+        out = (F.when(c == F.lit(raw), F.lit(escaped)) if out is None else out.when(c == F.lit(raw), F.lit(escaped)))
+    return out.when((code < 32) | (code > 126), unicode_escape).otherwise(c)
+
+
+def ascii_json_string(text: Column) -> Column:
+    """A JSON string literal for ``text`` with every non-ASCII character escaped, as the producer writes it."""
+    escaped = F.array_join(F.transform(F.split(text, ""), _escape_char), "")
+    plain = ~text.rlike("[\\x00-\\x1f\"\\\\\\x7f-\\x{10FFFF}]")
+    return F.concat(F.lit('"'), F.when(plain, text).otherwise(escaped), F.lit('"'))
 
 
 def event_value(
@@ -113,10 +115,22 @@ def event_value(
     age: str = "age",
     city: str = "city",
 ) -> Column:
-    """A resident event payload in the producer's wire format.
+    """A resident event payload in the producer's wire format, as UTF-8 bytes.
 
-    Wire field names, null fields omitted, non-ASCII escaped as ``\\uXXXX``,
-    UTF-8 bytes. Escaping non-ASCII has no built-in Spark expression, so this
-    one small step runs as an Arrow-batched pandas function.
+    ``{"imi\\u0119": "...", "nazwisko": "...", "wiek": 30, "miasto zamieszkania": "..."}``:
+    wire field names in producer order, ``", "`` and ``": "`` separators,
+    null fields omitted, every non-ASCII character escaped. Built from
+    Spark expressions only; strings without special characters pass through
+    unchanged.
     """
-    return _ascii_json(F.col(first_name), F.col(last_name), F.col(age), F.col(city))
+    parts = [
+        (WIRE_FIRST_NAME, ascii_json_string(F.col(first_name))),
+        (WIRE_LAST_NAME, ascii_json_string(F.col(last_name))),
+        (WIRE_AGE, F.col(age).cast("string")),
+        (WIRE_CITY, ascii_json_string(F.col(city))),
+    ]
+    fields = [
+        F.when(F.col(src).isNotNull(), F.concat(F.lit(json.dumps(name) + ": "), text))
+        for (name, text), src in zip(parts, (first_name, last_name, age, city))
+    ]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *fields), F.lit("}")).cast("binary")

@@ -188,3 +188,15 @@ def test_window_stats_null_city_group_and_half_open_boundary(spark):
     got = rows_of(window_stats(parse_events(env)))
     assert_keyed_equal(got, [(_minute(0), None, 20.0, 1), (_minute(0), "X", 40.0, 1), (_minute(1), "X", None, 1)], 2)
     assert rows_of(window_stats(parse_events(env)).where(F.col("city") == "nothing")) == []
+
+
+def test_event_value_escapes_like_the_producer(spark):
+    from minutely.functions.messages import event_value
+
+    # Made-up strings with quotes, backslashes, control characters and astral characters.
+    rows = [("a\"b\\c\n\x01\x7f", "Ż\U0001F600", 5, None), (None, None, None, None), ("plain", None, -3, "Łódź")]
+    df = spark.createDataFrame(rows, "first_name string, last_name string, age int, city string")
+    got = [bytes(r[0]) for r in df.select(event_value()).collect()]
+    names = ("imię", "nazwisko", "wiek", "miasto zamieszkania")
+    expected = [json.dumps({k: v for k, v in zip(names, r) if v is not None}).encode() for r in rows]
+    assert got == expected

@@ -114,6 +114,8 @@ def test_publish_resident_events_law(spark, folder):
         assert all(b < 0x80 for b in value)
         a, b = M.parse_record({**raw[(sp, so)], "value": bytes(value)}), M.parse_record(raw[(sp, so)])
         assert (a["first_name"], a["last_name"], a["age"], a["city"]) == (b["first_name"], b["last_name"], b["age"], b["city"])
+        fields = zip((M.FIRST, M.LAST, M.AGE, M.CITY), (b["first_name"], b["last_name"], b["age"], b["city"]))
+        assert bytes(value) == json.dumps({k: v for k, v in fields if v is not None}).encode()
 
 
 def test_archive_parsed_events_rerun_replaces(spark, small):
