@@ -89,15 +89,27 @@ def keyed_changes(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("window_start").isNotNull() & F.col("city").isNotNull())
 
 
-def count_regressions(decoded: DataFrame) -> DataFrame:
+def count_regressions(decoded: DataFrame, block: int = DEFAULT_OFFSET_BLOCK) -> DataFrame:
     """Changelog updates whose count is below the previous update of the same key.
 
     Records of a key are ordered by (partition, offset); redeliveries equal to
-    their predecessor are not regressions.
+    their predecessor are not regressions. A key's history grows with the
+    data, so it is cut into offset blocks: ``lag`` runs inside each block, and
+    a small table of each block's last count supplies the predecessor of a
+    block's first record.
     """
-    valid = keyed_changes(decoded).where(F.col("event_count").isNotNull())
-    w = Window.partitionBy("window_start", "city").orderBy("partition", "offset")
-    with_prev = valid.withColumn("previous_count", F.lag("event_count").over(w))
+    keys = ["window_start", "city"]
+    valid = (
+        keyed_changes(decoded)
+        .where(F.col("event_count").isNotNull())
+        .withColumn("block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
+    )
+    per_block = valid.groupBy(*keys, "partition", "block").agg(F.max_by("event_count", "offset").alias("last_count"))
+    earlier = Window.partitionBy(*keys).orderBy("partition", "block")
+    before = per_block.select(*keys, "partition", "block", F.lag("last_count").over(earlier).alias("before_block"))
+    inside = Window.partitionBy(*keys, "partition", "block").orderBy("offset")
+    with_prev = valid.withColumn("in_block", F.lag("event_count").over(inside)).join(before, [*keys, "partition", "block"])
+    with_prev = with_prev.withColumn("previous_count", F.coalesce("in_block", "before_block"))
     return with_prev.where(F.col("event_count") < F.col("previous_count")).select(
         "partition", "offset", "window_start", "city", "event_count", "previous_count"
     )

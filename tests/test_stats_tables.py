@@ -209,3 +209,13 @@ def test_reconcile_snapshot_with_events(spark, folder):
 def test_reconcile_changelog_with_events(spark, folder):
     exp = _reconcile(M.upsert(M.change_items(folder)), _computed(folder), "published")
     assert_keyed_equal(rows_of(jobs.reconcile_changelog_with_events(spark, folder)), exp, 2)
+
+
+def test_changelog_regressions_across_offset_blocks(spark, folder):
+    """Tiny offset blocks give the same answer: predecessors are found across block edges."""
+    from minutely.operators.delivery import count_regressions
+    from minutely.functions.messages import decode_stats
+    from minutely.sources import tables
+
+    small = rows_of(count_regressions(decode_stats(tables.stats_updates(spark, folder)), block=3))
+    assert_keyed_equal(small, rows_of(jobs.changelog_regressions(spark, folder)), 2)
