@@ -108,6 +108,27 @@ def name_variants(events: DataFrame) -> DataFrame:
     return ranked.where(F.col("texts") >= 2).select("city", "folded", "canonical", F.col("records").cast("bigint"))
 
 
+def folded_population(events: DataFrame) -> DataFrame:
+    """Events per folded city name, so one city spelled several ways counts once.
+
+    Per folded form: the canonical spelling (most records, ties by smallest
+    text), the number of distinct spellings, the population and its rank.
+    Counting per exact text first leaves one row per spelling for the Python
+    folding step.
+    """
+    counts = events.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("records"))
+    folded = counts.withColumn("folded", fold_city("city"))
+    grouped = folded.groupBy("folded").agg(
+        F.min_by("city", F.struct((-F.col("records")).alias("neg_records"), F.col("city"))).alias("canonical"),
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("records").cast("bigint").alias("population"),
+    )
+    ranked = grouped.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("population").desc(), F.col("folded").asc())).cast("int")
+    )
+    return ranked.select("folded", "canonical", "spellings", "population", "rank")
+
+
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per (topic, partition): record count, offset and time ranges, and tombstones."""
     return records.groupBy("topic", "partition").agg(

@@ -276,6 +276,11 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.name_variants(_events(spark, data_dir))
 
 
+def folded_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population per folded city name (outer white space, Unicode form and case ignored), ranked."""
+    return quality.folded_population(_events(spark, data_dir))
+
+
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition of both topics: records, offset and time ranges, tombstones."""
     use_utc(spark)

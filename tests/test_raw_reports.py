@@ -283,6 +283,20 @@ def test_city_name_variants(spark, folder):
     assert_keyed_equal(rows_of(jobs.city_name_variants(spark, folder)), exp, 1)
 
 
+def test_folded_city_population(spark, folder):
+    c = Counter(e["city"] for e in evs(folder) if e["city"] is not None)
+    groups = defaultdict(list)
+    for city in c:
+        groups[M.fold(city)].append(city)
+    pop = {f: sum(c[x] for x in cities) for f, cities in groups.items()}
+    rank = {f: r for r, f, _ in M.ranked(pop)}
+    exp = [
+        (f, min(cities, key=lambda x: (-c[x], x.encode())), len(cities), pop[f], rank[f])
+        for f, cities in groups.items()
+    ]
+    assert_keyed_equal(rows_of(jobs.folded_city_population(spark, folder)), exp, 1)
+
+
 def test_duplicate_delivery_report(spark, folder):
     g = defaultdict(list)
     for r in raw(folder):
