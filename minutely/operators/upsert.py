@@ -65,10 +65,11 @@ def changelog_items(decoded: DataFrame) -> DataFrame:
 def reject_reason(is_object: Column) -> Column:
     """Why a decoded changelog record cannot be keyed, or null when it can.
 
-    ``is_object`` tells whether the value held a JSON object at all.
+    ``is_object`` tells whether the value held a JSON object at all. It is
+    only evaluated for records without a window start (a record with one
+    was an object), so callers may pass an expensive expression.
     """
     return (
-        F.when(~is_object, F.lit("unparsable"))
-        .when(F.col("window_start").isNull(), F.lit("no_window"))
+        F.when(F.col("window_start").isNull(), F.when(is_object, F.lit("no_window")).otherwise(F.lit("unparsable")))
         .when(F.col("city").isNull(), F.lit("no_city"))
     )

@@ -24,9 +24,9 @@ from minutely.functions.times import utc_day
 from minutely.operators import delivery, quality, reports, sketches, traffic
 from minutely.operators.reconcile import reconcile
 from minutely.plans.backfill import backfill_in_slices
-from minutely.operators.upsert import changelog_items, latest_per_field, reject_reason
+from minutely.operators.upsert import changelog_items, latest_per_field
 from minutely.operators.windows import window_stats, window_sums
-from minutely.schemas import ENVELOPE_SCHEMA
+from minutely.schemas import ENVELOPE_SCHEMA, STATS_SCHEMA
 from minutely.session import run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
 from minutely.sources import tables
@@ -319,11 +319,8 @@ def archive_parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_keyless_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog records the upsert cannot key, with the reason and the value text."""
     use_utc(spark)
-    rows = streams.decode_with_flag(tables.stats_updates(spark, data_dir))
-    reason = reject_reason(F.col("is_object"))
-    return rows.where(reason.isNotNull()).select(
-        "partition", "offset", reason.alias("reason"), decode_utf8("value").alias("value_text")
-    )
+    rows = streams.with_reject_reason(decode_stats(tables.stats_updates(spark, data_dir), keep=("value",)))
+    return streams.rejected(rows)
 
 
 def changelog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,12 +337,12 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the changelog alone into a keyed statistics table; rejected records are written apart."""
     use_utc(spark)
     out = run_dir(spark, "keyed_upsert")
-    rows = streams.decode_with_flag(tables.stats_updates(spark, data_dir))
-    reason = reject_reason(F.col("is_object"))
-    rows.where(reason.isNotNull()).select(
-        "partition", "offset", reason.alias("reason"), decode_utf8("value").alias("value_text")
-    ).write.mode("overwrite").parquet(f"{out}/rejects")
-    stats_table.write_items(changelog_items(rows.where(reason.isNull())), f"{out}/table", "changelog")
+    rows = streams.with_reject_reason(decode_stats(tables.stats_updates(spark, data_dir), keep=("value",))).persist()
+    try:
+        streams.rejected(rows).write.mode("overwrite").parquet(f"{out}/rejects")
+        stats_table.write_items(changelog_items(rows.where(F.col("reason").isNull())), f"{out}/table", "changelog")
+    finally:
+        rows.unpersist()
     return stats_table.read_table(spark, f"{out}/table")
 
 
@@ -578,7 +575,8 @@ def resident_stats_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = f"{out}/table"
     receiver_q = streams.start_receiver(changelog, table_dir, f"{out}/rejects", f"{out}/checkpoints/receiver")
     streams.run(receiver_q)
-    table = stats_table.read_table(spark, table_dir)
+    stats_table.read_table(spark, table_dir).write.mode("overwrite").parquet(f"{out}/resolved")
+    table = spark.read.schema(STATS_SCHEMA).parquet(f"{out}/resolved")
     reports.weighted_mean(table).write.mode("overwrite").parquet(f"{out}/answers/average_age")
     reports.top_keys(table).write.mode("overwrite").parquet(f"{out}/answers/top_cities")
     return table

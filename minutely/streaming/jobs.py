@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutely.functions.messages import decode_stats, encode_stats
-from minutely.functions.payload import has_known_field, parse_events, parse_once, payload_keys
+from minutely.functions.payload import has_known_field, is_object, parse_events, parse_once, payload_keys
 from minutely.functions.text import decode_utf8
 from minutely.operators import reports
 from minutely.operators.upsert import changelog_items, reject_reason
@@ -158,135 +158,24 @@ def start_receiver(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = with_reject_reason(decode_stats(batch, keep=("timestamp", "value"))).persist()
         try:
-            rows = decode_with_flag(batch)
-            reason = reject_reason(F.col("is_object"))
-            rows.where(reason.isNotNull()).select(
-                "partition", "offset", reason.alias("reason"), decode_utf8("value").alias("value_text")
-            ).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
-            stats_table.write_items(changelog_items(rows.where(reason.isNull())), table_dir, f"b{batch_id:012d}")
+            rejected(rows).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            stats_table.write_items(changelog_items(rows.where(F.col("reason").isNull())), table_dir, f"b{batch_id:012d}")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = changelog_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return trigger.apply(writer).start()
 
 
-def decode_with_flag(records: DataFrame) -> DataFrame:
-    """Decoded changelog records keeping ``value`` and ``timestamp``, plus ``is_object``."""
-    flagged = parse_once(records, [F.col(c) for c in records.columns], is_object=payload_keys(decode_utf8("value")).isNotNull())
-    return decode_stats(flagged, keep=("timestamp", "value", "is_object"))
-
-
-def start_dedup(
-    topic_stream: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    late_limit: str | None = None,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Drop redelivered records: keep the first (partition, offset) of each (value, timestamp).
-
-    The state holds one entry per distinct (value, timestamp). With
-    ``late_limit`` a watermark on the record timestamp evicts entries once no
-    copy can still arrive, which bounds the state; records older than the
-    watermark are then dropped. Without it nothing is dropped and the state
-    grows with the number of distinct events (use the RocksDB state store).
-    """
-    src = topic_stream.withWatermark("timestamp", late_limit) if late_limit else topic_stream
-    firsts = src.groupBy("value", "timestamp").agg(F.min(F.struct("partition", "offset")).alias("first"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return trigger.apply(writer).start()
-
-
-def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The kept records: one per distinct (value, timestamp), from its first occurrence."""
-    firsts = spark.read.parquet(table_dir).groupBy("value", "timestamp").agg(F.min("first").alias("first"))
-    return firsts.select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "value", "timestamp")
-
-
-def with_quarantine_reason(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason``: why a record carries no usable resident payload, or null when it does."""
-    once = parse_once(records, [F.col(c) for c in records.columns], _k=payload_keys(decode_utf8(value)))
-    keys = F.col("_k")
-    reason = (
-        F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(keys.isNull(), F.lit("not_object"))
-        .when(~has_known_field(keys), F.lit("no_known_field"))
-    )
-    return once.withColumn("reason", reason).drop("_k")
-
-
-def start_quarantine(
-    topic_stream: DataFrame,
-    quarantine_dir: str,
-    passed_dir: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Route records without a usable payload to ``quarantine_dir``; pass the rest on unchanged."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            flagged = with_quarantine_reason(batch)
-            flagged.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "timestamp", "reason", decode_utf8("value").alias("text")
-            ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-            flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                f"{passed_dir}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
-    writer = topic_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return trigger.apply(writer).start()
-
+def with_reject_reason(decoded: DataFrame) -> DataFrame:
+    """Decoded changelog records (keeping ``value``) with the reason they cannot be keyed, or null."""
+    return decoded.withColumn("reason", reject_reason(is_object(decode_utf8("value"))))
 
-def start_live_top_cities(
-    topic_stream: DataFrame,
-    answers_dir: str,
-    checkpoint: str,
-    k: int = 10,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Keep a running top-``k`` of cities by event count and write it after every micro-batch.
 
-    The state is one count per city (no window, so nothing is late). Complete
-    output hands each micro-batch every city's current count, from which the
-    top ``k`` is taken.
-    """
-    counts = parse_events(topic_stream).where(F.col("city").isNotNull()).groupBy("city").agg(
-        F.count(F.lit(1)).alias("population")
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rejected records of :func:`with_reject_reason`, with their value as text."""
+    return rows.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "reason", decode_utf8("value").alias("value_text")
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        top = reports.top_by_total(batch, k, "city", "population")
-        top.write.mode("overwrite").parquet(f"{answers_dir}/batch_id={batch_id}")
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return trigger.apply(writer).start()
-
-
-def latest_answer(spark: SparkSession, answers_dir: str) -> DataFrame:
-    """The answer written by the last micro-batch."""
-    answers = spark.read.parquet(answers_dir)
-    last = answers.agg(F.max("batch_id").alias("batch_id"))
-    return answers.join(last, "batch_id").drop("batch_id")
-
-
-def average_age_upsert(spark: SparkSession, table_dir: str, rejects_dir: str, answers_dir: str) -> Callable[[DataFrame, int], None]:
-    """A batch handler that upserts window updates and republishes the average-age answer."""
-    upsert = stats_upsert(table_dir, rejects_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        answer = reports.weighted_mean(stats_table.read_table(spark, table_dir))
-        answer.write.mode("overwrite").parquet(f"{answers_dir}/batch_id={batch_id}")
-
-    return handle
