@@ -102,9 +102,19 @@ def _escape_char(c: Column) -> Column:
     return out.when((code < 32) | (code > 126), unicode_escape).otherwise(c)
 
 
+# Runs of characters the producer writes as they are (printable ASCII other
+# than quote and backslash), or any single other character.
+_TOKENS = r"[\x20-\x7e&&[^\"\\\\]]+|(?s:.)"
+
+
 def ascii_json_string(text: Column) -> Column:
-    """A JSON string literal for ``text`` with every non-ASCII character escaped, as the producer writes it."""
-    escaped = F.array_join(F.transform(F.split(text, ""), _escape_char), "")
+    """A JSON string literal for ``text`` with every non-ASCII character escaped, as the producer writes it.
+
+    The text is cut into runs of plain printable ASCII and single other
+    characters, so only the special characters go through the escape step.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), 0)
+    escaped = F.array_join(F.transform(tokens, lambda t: F.when(F.length(t) > 1, t).otherwise(_escape_char(t))), "")
     plain = ~text.rlike("[\\x00-\\x1f\"\\\\\\x7f-\\x{10FFFF}]")
     return F.concat(F.lit('"'), F.when(plain, text).otherwise(escaped), F.lit('"'))
 
