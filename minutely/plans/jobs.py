@@ -31,7 +31,7 @@ from minutely.session import run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
 from minutely.sources import tables
 from minutely.sources.synthetic import DEFAULT_START, generate_events
-from minutely.sources.topics import backlog_partitions, stream_topic, write_topic
+from minutely.sources.topics import backlog_partitions, stream_location, stream_topic, write_topic
 from minutely.streaming import jobs as streams
 from minutely.streaming import table as stats_table
 
@@ -53,11 +53,13 @@ def _topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _topic_stream(spark, data_dir, f"{tables.RAW_TOPIC_TABLE}.parquet")
+    folder, name = stream_location(spark, tables.table_path(data_dir, tables.RAW_TOPIC_TABLE))
+    return _topic_stream(spark, folder, name)
 
 
 def _changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _topic_stream(spark, data_dir, f"{tables.CHANGELOG_TABLE}.parquet")
+    folder, name = stream_location(spark, tables.table_path(data_dir, tables.CHANGELOG_TABLE))
+    return _topic_stream(spark, folder, name)
 
 
 def _decoded_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,22 @@ def stream_topic(
     return stream
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file filter to stream a topic stored at ``path``.
+
+    A topic stored as a folder of files streams that folder; a topic stored
+    as one file streams its parent folder, filtered to that file name, since
+    a file stream reads folders.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent, name
+
+
 def backlog_partitions(spark: SparkSession, folder: str, file_glob: str | None = None) -> int:
     """How many tasks a batch scan of the topic files present now splits into."""
     reader = spark.read.schema(ENVELOPE_SCHEMA)

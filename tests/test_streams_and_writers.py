@@ -182,3 +182,13 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, data_root):
     err_fc = sum(abs(fc[(c, h)] - actual[(c, h)]) for c in cities for h in hours)
     err_flat = sum(abs(flat.get(c, 0.0) - actual[(c, h)]) for c in cities for h in hours)
     assert err_fc <= err_flat
+
+
+def test_stream_jobs_read_topics_stored_as_folders(spark, small):
+    """A tables folder whose topics are folders of part files streams the same records."""
+    folder = run_dir(spark, "folder-topics")
+    for name in ("raw_messages", "stats_updates", "stats_snapshot", "name_pools"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_keyed_equal(rows_of(jobs.resident_window_stream(spark, folder, console_rows=0)), _stats(small), 2)
+    exp = rows_of(jobs.changelog_upsert_receiver(spark, small))
+    assert_keyed_equal(rows_of(jobs.changelog_upsert_receiver(spark, folder)), exp, 2)
