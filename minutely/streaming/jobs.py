@@ -20,8 +20,10 @@ from minutely.functions.messages import decode_stats, encode_stats
 from minutely.functions.payload import has_known_field, is_object, parse_events, parse_once, payload_keys
 from minutely.functions.text import decode_utf8
 from minutely.operators import reports
-from minutely.operators.upsert import changelog_items, reject_reason
+from minutely.operators.upsert import changelog_items, latest_per_field, reject_reason
+from minutely.operators.traffic import with_row
 from minutely.operators.windows import window_stats
+from minutely.schemas import AVERAGE_AGE_METRIC
 from minutely.sources.topics import envelopes
 from minutely.streaming import table as stats_table
 
@@ -283,12 +285,73 @@ def latest_answer(spark: SparkSession, answers_dir: str) -> DataFrame:
 
 
 def average_age_upsert(spark: SparkSession, table_dir: str, rejects_dir: str, answers_dir: str) -> Callable[[DataFrame, int], None]:
-    """A batch handler that upserts window updates and republishes the average-age answer."""
+    """A batch handler that upserts window updates and keeps the average-age answer current.
+
+    The answer is maintained incrementally: a micro-batch looks up the
+    previous values of the groups it touched (in earlier table parts, pruned
+    to windows no older than the batch's earliest window), adds the change of
+    each group's mean x count and count to the previous totals, and writes
+    the new totals and answer. Its cost follows the batch, not the table.
+    Replaying batch ``n`` reads only parts before ``n`` and the totals of
+    ``n - 1``, so it writes the same result again.
+    """
     upsert = stats_upsert(table_dir, rejects_dir)
+    totals_dir = f"{answers_dir}_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        answer = reports.weighted_mean(stats_table.read_table(spark, table_dir))
+        groups = batch.where(F.col("city").isNotNull()).select("window_start", "city", "avg_age", "event_count").persist()
+        try:
+            totals = _next_totals(spark, groups, table_dir, f"{totals_dir}/batch_id={batch_id - 1}", batch_id)
+            upsert(batch, batch_id)
+            totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        finally:
+            groups.unpersist()
+        current = spark.read.parquet(f"{totals_dir}/batch_id={batch_id}")
+        answer = current.where(F.col("keys") > 0).select(
+            F.lit(AVERAGE_AGE_METRIC).alias("metric"), reports.ratio("numerator", "denominator").alias("average")
+        )
         answer.write.mode("overwrite").parquet(f"{answers_dir}/batch_id={batch_id}")
 
     return handle
+
+
+def _product(avg: F.Column, count: F.Column) -> F.Column:
+    return F.coalesce(avg * count, F.lit(0.0))
+
+
+def _next_totals(spark: SparkSession, groups: DataFrame, table_dir: str, previous_dir: str, batch_id: int) -> DataFrame:
+    """One row ``(numerator, denominator, keys)`` after applying ``groups`` to the previous totals."""
+    earliest = groups.agg(F.min("window_start")).first()[0]
+    keys = groups.select("window_start", "city")
+    old = None
+    if earliest is not None and batch_id > 0:
+        prior = stats_table.read_items(spark, table_dir).where(
+            (F.col("part") < F.lit(f"b{batch_id:012d}")) & (F.col("window_start") >= F.lit(earliest))
+        )
+        old = latest_per_field(prior.join(keys, ["window_start", "city"], "left_semi"), ("window_start", "city"), ("avg_age", "event_count"), "seq")
+    if old is None:
+        old = spark.createDataFrame([], "window_start timestamp, city string, avg_age double, event_count bigint")
+    joined = groups.alias("n").join(old.alias("o"), ["window_start", "city"], "left")
+    new_avg = F.coalesce(F.col("n.avg_age"), F.col("o.avg_age"))
+    new_count = F.coalesce(F.col("n.event_count"), F.col("o.event_count"))
+    delta = joined.agg(
+        F.coalesce(F.sum(_product(new_avg, new_count) - _product(F.col("o.avg_age"), F.col("o.event_count"))), F.lit(0.0)).alias("d_num"),
+        F.coalesce(F.sum(F.coalesce(new_count, F.lit(0)) - F.coalesce(F.col("o.event_count"), F.lit(0))), F.lit(0)).alias("d_den"),
+        F.count(F.when(F.col("o.city").isNull(), 1)).alias("d_keys"),
+    )
+    if batch_id > 0 and _exists(spark, previous_dir):
+        previous = spark.read.parquet(previous_dir)
+    else:
+        previous = spark.createDataFrame([(0.0, 0, 0)], "numerator double, denominator bigint, keys bigint")
+    both = with_row(previous, delta)
+    return both.select(
+        (F.col("numerator") + F.col("d_num")).alias("numerator"),
+        (F.col("denominator") + F.col("d_den")).cast("bigint").alias("denominator"),
+        (F.col("keys") + F.col("d_keys")).cast("bigint").alias("keys"),
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

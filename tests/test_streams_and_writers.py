@@ -192,3 +192,32 @@ def test_stream_jobs_read_topics_stored_as_folders(spark, small):
     assert_keyed_equal(rows_of(jobs.resident_window_stream(spark, folder, console_rows=0)), _stats(small), 2)
     exp = rows_of(jobs.changelog_upsert_receiver(spark, small))
     assert_keyed_equal(rows_of(jobs.changelog_upsert_receiver(spark, folder)), exp, 2)
+
+
+def test_live_average_is_kept_incrementally_over_many_batches(spark, small):
+    """After every micro-batch the kept answer equals the answer recomputed from the whole table."""
+    from minutely.operators import reports
+    from minutely.operators.upsert import latest_per_field
+    from minutely.sources.topics import stream_topic
+    from minutely.streaming import jobs as streams
+    from minutely.streaming import table as stats_table
+
+    out = run_dir(spark, "live-average")
+    raw = tables.raw_messages(spark, small)
+    top = raw.agg(F.max("offset")).first()[0]
+    step = top // 5 + 1
+    for i in range(5):
+        piece = raw.where((F.col("offset") >= i * step) & (F.col("offset") < (i + 1) * step))
+        piece.coalesce(1).write.parquet(f"{out}/topic/piece={i}")
+    handler = streams.average_age_upsert(spark, f"{out}/table", f"{out}/null_city", f"{out}/answers")
+    source = stream_topic(spark, f"{out}/topic/*", max_files_per_trigger=1)
+    q = streams.run(streams.start_window_job(source, f"{out}/checkpoint", on_batch=handler))
+    batches = sorted({p["batchId"] for p in q.recentProgress})
+    assert len(batches) >= 5
+    items = stats_table.read_items(spark, f"{out}/table")
+    for b in batches:
+        upto = items.where(F.col("part") <= F.lit(f"b{b:012d}"))
+        table = latest_per_field(upto, ("window_start", "city"), ("avg_age", "event_count"), "seq")
+        expected = rows_of(reports.weighted_mean(table))
+        got = rows_of(spark.read.parquet(f"{out}/answers/batch_id={b}"))
+        assert_rows_equal(got, expected)
