@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from minutely.functions.payload import field_status, parse_events, parse_once, payload_variants
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import utc_day
+from minutely.operators.reports import rank_all
 from minutely.schemas import PAYLOAD_WIRE_FIELDS
 
 _STATUSES = ("valid", "null", "wrong_type", "missing")
@@ -123,10 +124,8 @@ def folded_population(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("spellings"),
         F.sum("records").cast("bigint").alias("population"),
     )
-    ranked = grouped.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("population").desc(), F.col("folded").asc())).cast("int")
-    )
-    return ranked.select("folded", "canonical", "spellings", "population", "rank")
+    ranks = rank_all(grouped.select("folded", "population"), key="folded", total="population")
+    return grouped.join(ranks.select("folded", "rank"), "folded").select("folded", "canonical", "spellings", "population", "rank")
 
 
 def partition_summary(records: DataFrame) -> DataFrame:

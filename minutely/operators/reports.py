@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutely.schemas import AVERAGE_AGE_METRIC
+from minutely.session import materialize
 
 
 def weighted_totals(stats: DataFrame, value: str = "avg_age", weight: str = "event_count", label: str = AVERAGE_AGE_METRIC) -> DataFrame:
@@ -81,13 +82,26 @@ def top_keys(stats: DataFrame, k: int = 10, key: str = "city", count: str = "eve
 
 
 def rank_all(totals: DataFrame, key: str = "city", total: str = "population") -> DataFrame:
-    """Rank every key by total (descending), ties by key; positions are unique.
+    """Rank every key by total (descending), ties by key; positions are unique and 1-based.
 
-    The input has one row per key (cities, after aggregation), so ordering it
-    in one window is cheap.
+    No task sees all rows: the rows are range-partitioned in rank order and
+    stored once (so partition numbers stay fixed if a task is retried), each
+    range partition numbers its own rows, and a table with one row per range
+    partition supplies how many rows come before it.
     """
-    w = Window.orderBy(*_order(total, key))
-    return totals.select(key, total, F.row_number().over(w).cast("int").alias("rank"))
+    order = _order(total, key)
+    spark = totals.sparkSession
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parts = spark.sparkContext.defaultParallelism
+    placed = materialize(totals.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ranked = local.join(F.broadcast(offsets), "_part")
+    return ranked.select(key, total, (F.col("_local") + F.col("_before")).cast("int").alias("rank"))
 
 
 def top_per_group(counts: DataFrame, group: Sequence[str], k: int, key: str, total: str) -> DataFrame:

@@ -200,3 +200,14 @@ def test_event_value_escapes_like_the_producer(spark):
     names = ("imię", "nazwisko", "wiek", "miasto zamieszkania")
     expected = [json.dumps({k: v for k, v in zip(names, r) if v is not None}).encode() for r in rows]
     assert got == expected
+
+
+def test_rank_all_orders_across_range_partitions(spark):
+    # Made-up totals with many ties, so equal totals straddle partition edges.
+    rows = [(f"c{i:04d}", (i * 7919) % 23) for i in range(1000)]
+    df = spark.createDataFrame(rows, "city string, population bigint")
+    got = sorted(rows_of(reports.rank_all(df)), key=lambda r: r[2])
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(c, p) for c, p, _ in got] == expected
+    assert [r[2] for r in got] == list(range(1, 1001))
+    assert rows_of(reports.rank_all(df.limit(0))) == []
