@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from minutely.functions.messages import decode_stats, encode_stats
 from minutely.session import run_dir
 from minutely.streaming import table as stats_table
 from tests.compare import assert_keyed_equal, rows_of
@@ -64,3 +65,27 @@ def test_any_batch_split_and_replay_give_the_same_table(spark, items, cuts, repl
             stats_table.write_items(part, folder, f"b{b:04d}")
     got = rows_of(stats_table.read_table(spark, folder).where(F.col("city").isNotNull()))
     assert_keyed_equal(got, _expected(items), 2)
+
+
+stats_rows = st.lists(
+    st.tuples(
+        st.integers(0, 10**6),  # window number (minutes from the epoch start used below)
+        st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)),
+        st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64)),
+        st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=stats_rows)
+def test_decoding_undoes_encoding(spark, rows):
+    data = [(T0 + dt.timedelta(minutes=m), c, a, n) for m, c, a, n in rows]
+    stats = spark.createDataFrame(data, "window_start timestamp, city string, avg_age double, event_count bigint")
+    msgs = encode_stats(stats).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.col("value").cast("binary").alias("value")
+    )
+    back = decode_stats(msgs, keep=()).select("window_start", "city", "avg_age", "event_count")
+    assert sorted(map(repr, rows_of(back))) == sorted(map(repr, [tuple(r) for r in data]))
