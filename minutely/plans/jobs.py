@@ -618,12 +618,7 @@ def stream_top_cities_live(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def _answer_or_empty(spark: SparkSession, answers_dir: str, schema: str) -> DataFrame:
-    try:
-        return streams.latest_answer(spark, answers_dir)
-    except Exception as err:  # no micro-batch ran: no answer yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return streams.latest_answer(spark, answers_dir, schema)
 
 
 def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses for it."""
+    jvm_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(jvm_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    jvm_path, fs = _filesystem(spark, path)
+    return bool(fs.getFileStatus(jvm_path).isDirectory())

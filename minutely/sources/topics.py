@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.schemas import ENVELOPE_SCHEMA
+from minutely.session import is_folder
 
 ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE_SCHEMA.fields)
 
@@ -54,10 +55,7 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     as one file streams its parent folder, filtered to that file name, since
     a file stream reads folders.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hadoop_path).isDirectory():
+    if is_folder(spark, path):
         return path, None
     parent, _, name = path.rstrip("/").rpartition("/")
     return parent, name

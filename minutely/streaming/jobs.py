@@ -24,6 +24,7 @@ from minutely.operators.upsert import changelog_items, latest_per_field, reject_
 from minutely.operators.traffic import with_row
 from minutely.operators.windows import window_stats
 from minutely.schemas import AVERAGE_AGE_METRIC
+from minutely.session import path_exists
 from minutely.sources.topics import envelopes
 from minutely.streaming import table as stats_table
 
@@ -277,8 +278,10 @@ def start_live_top_cities(
     return trigger.apply(writer).start()
 
 
-def latest_answer(spark: SparkSession, answers_dir: str) -> DataFrame:
-    """The answer written by the last micro-batch."""
+def latest_answer(spark: SparkSession, answers_dir: str, schema: str) -> DataFrame:
+    """The answer written by the last micro-batch; no rows if no micro-batch wrote one."""
+    if not path_exists(spark, answers_dir):
+        return spark.createDataFrame([], schema)
     answers = spark.read.parquet(answers_dir)
     last = answers.agg(F.max("batch_id").alias("batch_id"))
     return answers.join(last, "batch_id").drop("batch_id")
@@ -339,7 +342,7 @@ def _next_totals(spark: SparkSession, groups: DataFrame, table_dir: str, previou
         F.coalesce(F.sum(F.coalesce(new_count, F.lit(0)) - F.coalesce(F.col("o.event_count"), F.lit(0))), F.lit(0)).alias("d_den"),
         F.count(F.when(F.col("o.city").isNull(), 1)).alias("d_keys"),
     )
-    if batch_id > 0 and _exists(spark, previous_dir):
+    if batch_id > 0 and path_exists(spark, previous_dir):
         previous = spark.read.parquet(previous_dir)
     else:
         previous = spark.createDataFrame([(0.0, 0, 0)], "numerator double, denominator bigint, keys bigint")
@@ -350,8 +353,3 @@ def _next_totals(spark: SparkSession, groups: DataFrame, table_dir: str, previou
         (F.col("keys") + F.col("d_keys")).cast("bigint").alias("keys"),
     )
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
