@@ -2,9 +2,12 @@
 
 Every job reads a topic stream, keeps its state in Spark's state store and
 checkpoints offsets, watermark and state under the folder it is given, so a
-restarted job continues where it stopped. Sinks written from ``foreachBatch``
-replace the folder of the batch they write, so a micro-batch replayed after
-a failure leaves the same result.
+restarted job continues where it stopped. Tables written from
+``foreachBatch`` replace the folder of the batch they write, so a micro-batch
+replayed after a failure leaves the same result. The changelog topic is
+appended to, as a Kafka topic would be: a replayed micro-batch may publish
+its updates twice, which its consumers (upserts keyed by window and city)
+absorb.
 """
 
 from __future__ import annotations
@@ -36,9 +39,13 @@ CHANGELOG_PARTITIONS = 4
 
 @dataclass(frozen=True)
 class Trigger:
-    """When micro-batches run: ``available_now`` drains the backlog and stops."""
+    """When micro-batches run.
+
+    By default a run drains the backlog present at start and stops
+    (``availableNow``); with ``processing_time`` (e.g. ``"30 seconds"``) the
+    query keeps running and starts a micro-batch at that interval.
+    """
 
-    available_now: bool = True
     processing_time: str | None = None
 
     def apply(self, writer):
