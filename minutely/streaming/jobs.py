@@ -130,11 +130,15 @@ def start_window_job(
     return trigger.apply(writer).start()
 
 
-def stats_upsert(table_dir: str, rejects_dir: str | None = None) -> Callable[[DataFrame, int], None]:
+def stats_upsert(
+    table_dir: str, rejects_dir: str | None = None, compact_every: int | None = None
+) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts window updates into a keyed table.
 
     Groups without a city cannot be keyed; they go to ``rejects_dir`` when
-    given, else they are kept in the table under a null city.
+    given, else they are kept in the table under a null city. With
+    ``compact_every``, every that many micro-batches the table is compacted
+    so readers resolve a short log.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -149,6 +153,8 @@ def stats_upsert(table_dir: str, rejects_dir: str | None = None) -> Callable[[Da
             items.where(F.col("city").isNull()).drop("seq").write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
             items = items.where(F.col("city").isNotNull())
         stats_table.write_items(items, table_dir, f"b{batch_id:012d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stats_table.compact(batch.sparkSession, table_dir, f"b{batch_id:012d}")
 
     return handle
 
@@ -159,12 +165,14 @@ def start_receiver(
     rejects_dir: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """The receiver: fold changelog records into the keyed statistics table.
 
     Records that cannot be keyed are written to ``rejects_dir`` with the
     reason, never to the table. Per key and field the latest record where the
-    field is set wins, so replaying a batch changes nothing.
+    field is set wins, so replaying a batch changes nothing. With
+    ``compact_every``, the table is compacted every that many micro-batches.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -174,6 +182,8 @@ def start_receiver(
             stats_table.write_items(changelog_items(rows.where(F.col("reason").isNull())), table_dir, f"b{batch_id:012d}")
         finally:
             rows.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stats_table.compact(batch.sparkSession, table_dir, f"b{batch_id:012d}")
 
     writer = changelog_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return trigger.apply(writer).start()
@@ -335,8 +345,8 @@ def _next_totals(spark: SparkSession, groups: DataFrame, table_dir: str, previou
     keys = groups.select("window_start", "city")
     old = None
     if earliest is not None and batch_id > 0:
-        prior = stats_table.read_items(spark, table_dir).where(
-            (F.col("part") < F.lit(f"b{batch_id:012d}")) & (F.col("window_start") >= F.lit(earliest))
+        prior = stats_table.read_items(spark, table_dir, before=f"b{batch_id:012d}").where(
+            F.col("window_start") >= F.lit(earliest)
         )
         old = latest_per_field(prior.join(keys, ["window_start", "city"], "left_semi"), ("window_start", "city"), ("avg_age", "event_count"), "seq")
     if old is None:

@@ -211,7 +211,13 @@ def test_live_average_is_kept_incrementally_over_many_batches(spark, small):
         piece.coalesce(1).write.parquet(f"{out}/topic/piece={i}")
     handler = streams.average_age_upsert(spark, f"{out}/table", f"{out}/null_city", f"{out}/answers")
     source = stream_topic(spark, f"{out}/topic/*", max_files_per_trigger=1)
-    q = streams.run(streams.start_window_job(source, f"{out}/checkpoint", on_batch=handler))
+    compacting = streams.stats_upsert(f"{out}/compacted", f"{out}/compacted_null", compact_every=2)
+
+    def both(batch, batch_id):
+        handler(batch, batch_id)
+        compacting(batch, batch_id)
+
+    q = streams.run(streams.start_window_job(source, f"{out}/checkpoint", on_batch=both))
     batches = sorted({p["batchId"] for p in q.recentProgress})
     assert len(batches) >= 5
     items = stats_table.read_items(spark, f"{out}/table")
@@ -221,3 +227,8 @@ def test_live_average_is_kept_incrementally_over_many_batches(spark, small):
         expected = rows_of(reports.weighted_mean(table))
         got = rows_of(spark.read.parquet(f"{out}/answers/batch_id={b}"))
         assert_rows_equal(got, expected)
+    # The table compacted every two micro-batches resolves to the same rows.
+    assert_keyed_equal(
+        rows_of(stats_table.read_table(spark, f"{out}/compacted")), rows_of(stats_table.read_table(spark, f"{out}/table")), 2
+    )
+    assert any(n.endswith(stats_table.COMPACTED_SUFFIX) for n in stats_table.part_names(spark, f"{out}/compacted"))
