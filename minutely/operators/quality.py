@@ -124,8 +124,8 @@ def folded_population(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("spellings"),
         F.sum("records").cast("bigint").alias("population"),
     )
-    ranks = rank_all(grouped.select("folded", "population"), key="folded", total="population")
-    return grouped.join(ranks.select("folded", "rank"), "folded").select("folded", "canonical", "spellings", "population", "rank")
+    ranked = rank_all(grouped, key="folded", total="population")
+    return ranked.select("folded", "canonical", "spellings", "population", "rank")
 
 
 def partition_summary(records: DataFrame) -> DataFrame:

@@ -84,6 +84,8 @@ def top_keys(stats: DataFrame, k: int = 10, key: str = "city", count: str = "eve
 def rank_all(totals: DataFrame, key: str = "city", total: str = "population") -> DataFrame:
     """Rank every key by total (descending), ties by key; positions are unique and 1-based.
 
+    Returns the input's columns plus ``rank``.
+
     No task sees all rows: the rows are range-partitioned in rank order and
     stored once (so partition numbers stay fixed if a task is retried), each
     range partition numbers its own rows, and a table with one row per range
@@ -101,7 +103,7 @@ def rank_all(totals: DataFrame, key: str = "city", total: str = "population") ->
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.select(key, total, (F.col("_local") + F.col("_before")).cast("int").alias("rank"))
+    return ranked.select(*totals.columns, (F.col("_local") + F.col("_before")).cast("int").alias("rank"))
 
 
 def top_per_group(counts: DataFrame, group: Sequence[str], k: int, key: str, total: str) -> DataFrame:
