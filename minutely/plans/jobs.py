@@ -23,9 +23,9 @@ from minutely.functions.text import decode_utf8
 from minutely.functions.times import utc_day
 from minutely.operators import delivery, quality, reports, sketches, traffic
 from minutely.operators.reconcile import reconcile
-from minutely.plans.backfill import backfill_in_slices
 from minutely.operators.upsert import changelog_items, latest_per_field
 from minutely.operators.windows import window_stats, window_sums
+from minutely.plans.backfill import backfill_in_slices
 from minutely.schemas import ENVELOPE_SCHEMA, STATS_SCHEMA
 from minutely.session import run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
@@ -607,18 +607,14 @@ def stream_average_age_live(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_average_age_live")
     handler = streams.average_age_upsert(spark, f"{out}/table", f"{out}/null_city", f"{out}/answers")
     streams.run(streams.start_window_job(_raw_stream(spark, data_dir), f"{out}/checkpoint", on_batch=handler))
-    return _answer_or_empty(spark, f"{out}/answers", "metric string, average double")
+    return streams.latest_answer(spark, f"{out}/answers", "metric string, average double")
 
 
 def stream_top_cities_live(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """A running top-``k`` of cities by event count straight from the raw topic stream."""
     out = run_dir(spark, "stream_top_cities_live")
     streams.run(streams.start_live_top_cities(_raw_stream(spark, data_dir), f"{out}/answers", f"{out}/checkpoint", k))
-    return _answer_or_empty(spark, f"{out}/answers", "rank int, city string, population bigint")
-
-
-def _answer_or_empty(spark: SparkSession, answers_dir: str, schema: str) -> DataFrame:
-    return streams.latest_answer(spark, answers_dir, schema)
+    return streams.latest_answer(spark, f"{out}/answers", "rank int, city string, population bigint")
 
 
 def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
