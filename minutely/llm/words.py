@@ -78,6 +78,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             begin = end
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash the bytes from each start to its end; equal bytes have equal hashes wherever they stand."""
+    n = len(data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((_LOWER if lower else _VALUES)[data] * _powers(_BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n + 1)[starts] + np.uint64(1))
+
+
 def words(column: pa.Array, lower: bool = False) -> Words:
     """Hash every word of every text; ``lower`` reads A-Z as a-z."""
     data, offsets = utf8(column)
@@ -92,10 +100,7 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(solid & (~before | edge[:n]))
     after = np.concatenate((solid[1:], [False]))
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER if lower else _VALUES)[data] * _powers(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts] + np.uint64(1))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(spans(data, starts, ends, lower), starts, ends, np.searchsorted(starts, offsets), data)
 
 
 def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
