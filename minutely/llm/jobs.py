@@ -9,12 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutely.llm import language, near_duplicates, packing, quality, resharding
+from minutely.llm import (
+    html_text,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    resharding,
+    token_counts,
+)
 from minutely.sources.tables import table_path
 
 SHARDS = 8
 #: One labelled document in this many is kept back to measure the language model.
 FOLDS = 5
+#: Shares of the mixed corpus; text labelled toxic is to have none.
+TARGETS = {"good": 0.95, "poor": 0.05}
+#: One vector in this many asks for its neighbours.
+QUERY_STEP = 20
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -42,6 +57,18 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, tables, "documents"))
 
 
+def labelled_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """The domain of every labelled document: toxic, good or poor."""
+    toxic, quality_label = F.col("toxic") == 1, F.col("quality")
+    domain = F.when(toxic, "toxic").when(quality_label == 1, "good").when(quality_label == 0, "poor")
+    return _table(spark, tables, "labels").select("doc_id", domain.alias("domain"))
+
+
+def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How often to use each document so that the corpus is nearly all good text and holds none that is toxic."""
+    return mixing.mix(_table(spark, tables, "documents"), labelled_domains(spark, tables), TARGETS, columns=["doc_id"])
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Judge every document by its lines, with the measures behind the verdict."""
     judged = quality.measure(_table(spark, tables, "documents"))
@@ -76,3 +103,23 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score"
     )
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counts.count_tokens(_table(spark, tables, "documents"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every license notice inside a document, with its place."""
+    return licenses.scan_licenses(_table(spark, tables, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector, by inner product."""
+    return nearest.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, k=20)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
