@@ -84,13 +84,21 @@ def token_ids(column: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.nda
     return ids, np.diff(total)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
+def id_type(tokenizer_path: str) -> str:
+    """The smallest unsigned type that holds every id of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, kind: str, end_id: int = END_ID) -> DataFrame:
     """Token ids of every document and its place in the queue of its source.
 
     Returns ``doc_id``, ``source`` ('' for null), ``row_id`` (partition and row), ``part``, ``n_tokens``,
     ``ahead`` (tokens of the same source before it in the partition) and
-    ``ids`` (little-endian unsigned 32-bit, ``end_id`` last).
+    ``ids`` (of type ``kind``, see ``id_type``; ``end_id`` last).
     """
+    width = int(kind[-1])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, row, sent = TaskContext.get().partitionId(), 0, {}
@@ -98,14 +106,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
             ids, size = token_ids(batch.column("text"), tokenizer_path)
             n = batch.num_rows
             after = np.cumsum(size)
-            ids = np.insert(ids, after, end_id).astype("<u4")
+            ids = np.insert(ids, after, end_id).astype(kind)
             size = size + 1
             sources = batch.column("source").fill_null("").to_pylist()
             ahead = []
             for source, tokens in zip(sources, size.tolist(), strict=True):
                 ahead.append(sent.get(source, 0))
                 sent[source] = ahead[-1] + tokens
-            ends = np.concatenate(([0], np.cumsum(size))) * 4
+            ends = np.concatenate(([0], np.cumsum(size))) * width
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -189,7 +197,8 @@ def pack(
     doc_id are packed each; a null source shares the queue of ''.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    tokens = stored(tokenize(docs, path), "token-ids")
+    kind = id_type(path)
+    tokens = stored(tokenize(docs, path, kind), "token-ids")
     plan = _schedule(tokens, window, packet, targets).groupBy("row_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "position", "length"))).alias("packets")
     )
@@ -214,7 +223,7 @@ def pack(
             end = np.where(np.append(row[1:] != row[:-1], True), size[row], np.append(start[1:], 0))
             # The pieces of a document follow one another, so their ids are the documents' ids unchanged.
             borders = np.concatenate(([0], np.cumsum(end - start))) * 4
-            joined = b"".join(batch.column("ids").to_pylist())
+            joined = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind).astype("<u4")
             at = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [
