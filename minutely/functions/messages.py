@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutely.functions.payload import parse_once
+from minutely.functions.payload import STRICT_JSON, parse_once
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import parse_instant
 from minutely.schemas import (
@@ -73,7 +73,7 @@ def decode_stats(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     message key is ignored. ``keep`` names record columns carried along.
     """
     kept = [c for c in keep if c in records.columns]
-    once = parse_once(records, ["partition", "offset", *kept], _v=F.from_json(decode_utf8(value), CHANGELOG_VALUE_SCHEMA))
+    once = parse_once(records, ["partition", "offset", *kept], _v=F.from_json(decode_utf8(value), CHANGELOG_VALUE_SCHEMA, STRICT_JSON))
     parsed = F.col("_v")
     city = parsed[WIRE_CITY]
     return once.select(

@@ -31,10 +31,13 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INT32_MIN = -(2**31)
 _INT32_MAX = 2**31 - 1
 
+# JSON as its standard has it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_payload(text: Column) -> Column:
     """Parse payload text into a struct of the four wire fields."""
-    return F.from_json(text, PAYLOAD_SCHEMA)
+    return F.from_json(text, PAYLOAD_SCHEMA, STRICT_JSON)
 
 
 def payload_keys(text: Column) -> Column:
@@ -43,7 +46,7 @@ def payload_keys(text: Column) -> Column:
     Null exactly when the text does not begin with a JSON object (null,
     empty, truncated, an array, a bare JSON null); ``{}`` gives an empty map.
     """
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(text, "map<string,string>", STRICT_JSON)
 
 
 def payload_variants(text: Column) -> Column:
@@ -52,7 +55,7 @@ def payload_variants(text: Column) -> Column:
     The variant keeps each value's JSON type, which payload quality checks
     need (a string ``"30"`` and a number ``30`` look alike as text).
     """
-    return F.from_json(text, "map<string,variant>")
+    return F.from_json(text, "map<string,variant>", STRICT_JSON)
 
 
 def parse_once(df: DataFrame, keep: list[Column | str], **parsed: Column) -> DataFrame:
@@ -110,16 +113,26 @@ def parse_events(
 
 
 def scalar_text(field: Column, text: Column, name: str) -> Column:
-    """A parsed text field, or null when the JSON value was an object or an array.
+    """A parsed text field as it was sent, or null when the JSON value was an object or an array.
 
     The fixed-schema parser renders a nested value as its JSON text. Only text
     that begins with a bracket can be one, so only those rare rows are parsed
-    again with the value's JSON type kept.
+    again with the value's JSON type kept. The parser also rewrites numbers
+    with a fraction or an exponent (``7.10`` as ``7.1``); theirs is the text
+    behind the field's name.
     """
-    kind = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name])
+    kind = F.schema_of_variant(F.from_json(text, f"`{name}` variant", STRICT_JSON)[name])
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     maybe_nested = field.startswith("{") | field.startswith("[")
-    return F.when(maybe_nested & nested, F.lit(None).cast("string")).otherwise(field)
+    sent = F.regexp_extract(text, _number_after(name), 1)
+    rewritten = field.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & field.rlike("[.E]") & (sent != "")
+    return F.when(maybe_nested & nested, F.lit(None).cast("string")).when(rewritten, sent).otherwise(field)
+
+
+def _number_after(name: str) -> str:
+    """A pattern for an unquoted number behind a field name, whose characters may be escaped."""
+    letters = [c if c.isascii() else rf"(?:{c}|(?i:\\u{ord(c):04x}))" for c in name]
+    return '"' + "".join(letters) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def variant_kind(v: Column) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutely.functions.payload import parse_events
 from minutely.functions.times import floor_time
 
 # Offsets per block when scanning a topic partition in offset order. Blocks
@@ -12,15 +13,21 @@ from minutely.functions.times import floor_time
 DEFAULT_OFFSET_BLOCK = 1 << 20
 
 
+def payload_digest(value: str = "value") -> Column:
+    """A digest that tells payloads apart without moving them; null for a tombstone."""
+    return F.sha2(value, 256)
+
+
 def redeliveries(records: DataFrame) -> DataFrame:
     """Groups of records with equal value bytes and equal timestamp, two or more records each.
 
     Per group: the first occurrence by (partition, offset), the timestamp, the
     number of copies, and the largest offset among copies in the first
     occurrence's partition. One grouped aggregation, combined map-side, so a
-    group holding a large share of all rows is merged before the shuffle.
+    group holding a large share of all rows is merged before the shuffle; a
+    digest stands for the payload, so payloads are not moved.
     """
-    grouped = records.groupBy("value", "timestamp").agg(
+    grouped = records.groupBy(payload_digest().alias("digest"), "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("first"),
         # Smallest partition first, then its largest offset.
@@ -36,9 +43,10 @@ def redeliveries(records: DataFrame) -> DataFrame:
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """One record per distinct (value, timestamp): the occurrence with the smallest (partition, offset)."""
-    grouped = records.groupBy("value", "timestamp").agg(F.min(F.struct("partition", "offset")).alias("first"))
-    return grouped.select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "value", "timestamp")
+    """The event of each distinct (payload, timestamp), once: ``ts``, ``city`` and ``age``."""
+    events = parse_events(records.withColumn("digest", payload_digest()), keep=("digest",))
+    # Copies hold the same payload, so any of them gives the same event.
+    return events.groupBy("digest", "ts").agg(F.first("city").alias("city"), F.first("age").alias("age"))
 
 
 def max_seen_before(records: DataFrame, block: int = DEFAULT_OFFSET_BLOCK) -> DataFrame:

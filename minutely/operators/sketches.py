@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 
 def _name_pair() -> F.Column:
     """The (first name, last name) pair, or null unless both names are set."""
@@ -59,44 +55,14 @@ def approx_age_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            for item, c in batch[column].value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter;
-                # each such step removes at least (capacity+1) x cut records.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counters), dtype=object),
-                "estimate": pd.Series(list(counters.values()), dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, column: str, epsilon: float = 0.001) -> DataFrame:
-    """Misra-Gries summaries per task, merged by summing: ``(item, estimate)``.
-
-    Each task keeps at most ``ceil(1/epsilon)`` counters, so memory is bounded
-    whatever the input size. Every estimate is a lower bound, short of the
-    exact count by at most ``epsilon`` times the number of non-null values.
+def approx_top_items(df: DataFrame, column: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values and their estimated counts: ``(rank, column, estimate)``.
+
+    A frequent-items sketch keeps at most ``tracked`` values whatever the input
+    size; counts are exact while there are fewer distinct values than that.
     """
-    capacity = max(1, math.ceil(1.0 / epsilon))
-    schema = StructType([StructField("item", StringType()), StructField("estimate", LongType())])
-    summaries = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    partial = summaries.mapInPandas(_misra_gries(column, capacity), schema)
-    return partial.groupBy("item").agg(F.sum("estimate").cast("bigint").alias("estimate"))
-
-
-def approx_top_items(df: DataFrame, column: str, k: int = 10, epsilon: float = 0.001) -> DataFrame:
-    """The ``k`` most frequent values by Misra-Gries estimate: ``(rank, column, estimate)``."""
-    est = frequent_items(df, column, epsilon).withColumnRenamed("item", column)
-    top = est.orderBy(F.col("estimate").desc(), F.col(column).asc()).limit(k)
-    w = Window.orderBy(F.col("estimate").desc(), F.col(column).asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), column, "estimate")
+    top = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    # Most frequent first; ties by value.
+    order = F.transform("top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("item")))
+    listed = top.select(F.posexplode(F.array_sort(order)).alias("place", "found"))
+    return listed.select((F.col("place") + 1).alias("rank"), F.col("found.item").alias(column), (-F.col("found.n")).alias("estimate"))

@@ -83,7 +83,7 @@ def traffic_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     counts = all_counts.where(F.col("city").isNotNull())
     moments = counts.groupBy("city").agg(
         F.sum(F.col("events").cast("decimal(38,0)")).alias("s1"),
-        F.sum((F.col("events") * F.col("events")).cast("decimal(38,0)")).alias("s2"),
+        F.sum((F.col("events").cast("decimal(19,0)") * F.col("events").cast("decimal(19,0)"))).alias("s2"),
     )
     stats = with_row(moments, hour_range(all_counts).select("hours"))
     h = F.col("hours").cast("decimal(38,0)")
@@ -99,12 +99,13 @@ def traffic_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def hourly_profile(all_counts: DataFrame) -> DataFrame:
-    """Mean events per (city, hour of day) over the days of the counts' hour range."""
-    days = hour_range(all_counts).select((F.col("hours") / F.lit(24.0)).alias("days"))
+    """Mean events per (city, hour of day), over the times that hour of day occurs in the counts' hour range."""
     counts = all_counts.where(F.col("city").isNotNull())
     profile = counts.groupBy("city", F.hour("hour").alias("hour_of_day")).agg(F.sum("events").alias("total"))
-    return with_row(profile, days).select(
-        "city", "hour_of_day", (F.col("total") / F.greatest(F.col("days"), F.lit(1.0))).alias("rate")
+    since_first = F.pmod(F.col("hour_of_day") - F.hour("first_hour"), F.lit(24))
+    times = F.floor((F.col("hours") - 1 - since_first) / 24) + 1
+    return with_row(profile, hour_range(all_counts).select("first_hour", "hours")).select(
+        "city", "hour_of_day", (F.col("total") / times).alias("rate")
     )
 
 

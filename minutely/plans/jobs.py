@@ -31,7 +31,7 @@ from minutely.session import run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
 from minutely.sources import tables
 from minutely.sources.synthetic import DEFAULT_START, generate_events
-from minutely.sources.topics import backlog_partitions, stream_location, stream_topic, write_topic
+from minutely.sources.topics import envelopes, stream_location, stream_topic, write_kafka_topic, write_topic
 from minutely.streaming import jobs as streams
 from minutely.streaming import table as stats_table
 
@@ -45,11 +45,9 @@ def _events(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """A file topic as a stream, spread over the cluster when its files split into too few tasks."""
+    """A file topic as a stream."""
     use_utc(spark)
-    target = spark.sparkContext.defaultParallelism
-    spread_to = target if backlog_partitions(spark, folder, file_glob) < target else None
-    return stream_topic(spark, folder, file_glob, min_partitions=spread_to)
+    return stream_topic(spark, folder, file_glob)
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +100,24 @@ def changelog_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(decoded.schema).parquet(f"{out}/decoded")
 
 
-def publish_resident_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_resident_events(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     """Republish every raw record with an object payload in the producer's wire format, gzip-compressed.
 
     Values hold the parsed fields under their wire names, non-ASCII escaped as
-    the producer does; the key is null and the timestamp is the input's.
+    the producer does; the key is null, and timestamp and position are the
+    input's. The topic is a folder of full records that the window job can
+    stream; with ``kafka_servers`` it goes to that Kafka cluster as well.
     """
     events = _events(spark, data_dir, with_object=True).where(F.col("is_object"))
-    records = events.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.lit(None).cast("binary").alias("key"),
-        event_value().alias("value"),
-        F.col("ts").alias("timestamp"),
-    )
+    records = envelopes(events.withColumn("value", event_value()), "raw_topic", timestamp="ts")
     out = f"{run_dir(spark, 'publish_resident_events')}/raw_topic"
     write_topic(records, out, compression="gzip")
-    return spark.read.schema(records.schema).parquet(out)
+    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
+    if kafka_servers:
+        write_kafka_topic(published, kafka_servers, "raw_topic")
+    return published.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value", "timestamp"
+    )
 
 
 # ---------------------------------------------------------------- window statistics
@@ -137,8 +136,7 @@ def daily_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_stats_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute city statistics counting each sent event once (redeliveries removed)."""
     use_utc(spark)
-    kept = delivery.first_deliveries(tables.raw_messages(spark, data_dir))
-    return window_stats(parse_events(kept), "1 minute")
+    return window_stats(delivery.first_deliveries(tables.raw_messages(spark, data_dir)), "1 minute")
 
 
 def busiest_windows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -236,9 +234,9 @@ def approx_age_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent cities estimated with bounded-memory Misra-Gries summaries."""
+    """The ``k`` most frequent cities estimated with a frequent-items sketch of bounded memory."""
     ev = _events(spark, data_dir).where(F.col("city").isNotNull())
-    return sketches.approx_top_items(ev, "city", k, epsilon=0.001)
+    return sketches.approx_top_items(ev, "city", k)
 
 
 def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,13 +546,17 @@ def print_window_updates(spark: SparkSession, data_dir: str, rows: int = 20) ->
     )
     streams.run(q)
     log = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{out}/changelog")
-    return log.select(F.col("offset").alias("batch_id"), F.col("key").cast("string").alias("key"), decode_utf8("value").alias("value"))
+    return log.select(streams.published_batch().alias("batch_id"), F.col("key").cast("string").alias("key"), decode_utf8("value").alias("value"))
 
 
-def changelog_upsert_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receiver: stored snapshot plus the changelog stream, upserted per key and field."""
+def changelog_upsert_receiver(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The receiver: stored snapshot plus the changelog stream, upserted per key and field.
+
+    With the ``work_dir`` of an earlier run it goes on after the last record
+    which that run applied.
+    """
     use_utc(spark)
-    out = run_dir(spark, "changelog_upsert_receiver")
+    out = work_dir or run_dir(spark, "changelog_upsert_receiver")
     table_dir = f"{out}/table"
     stats_table.write_items(snap.snapshot_items(tables.stats_snapshot(spark, data_dir)), table_dir, "a_snapshot")
     q = streams.start_receiver(_changelog_stream(spark, data_dir), table_dir, f"{out}/rejects", f"{out}/checkpoint")

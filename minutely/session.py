@@ -17,8 +17,12 @@ _LOCAL_DIR_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, so days, hours and key text are UTC."""
+    """Pin the session time zone to UTC, so days, hours and key text are UTC.
+
+    JSON objects may repeat a key, in which case the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

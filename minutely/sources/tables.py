@@ -17,27 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks when it yields fewer.
+def load(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Load one table; topic tables get the fixed envelope schema.
 
-    A large table is split by the scan itself and is returned unchanged. A
-    table stored as a few large row groups would otherwise be parsed by a
-    few tasks; hashing on ``keys`` (which identify a row) spreads it so that
-    a retried task receives the same rows.
+    ``min_partitions`` spreads a topic that is stored as a few large row groups
+    over that many tasks, at the cost of a shuffle; it hashes on the record's
+    position, so a retried task receives the same rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load one table; topic tables get the fixed envelope schema and are spread over the cluster."""
-    reader = spark.read
-    if name in (RAW_TOPIC_TABLE, CHANGELOG_TABLE):
-        df = reader.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, name))
-        return spread(df, ("partition", "offset"))
-    return reader.parquet(table_path(data_dir, name))
+    if name not in (RAW_TOPIC_TABLE, CHANGELOG_TABLE):
+        return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, name))
+    return df.repartition(min_partitions, "partition", "offset") if min_partitions else df
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,6 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return parent, name
 
 
-def backlog_partitions(spark: SparkSession, folder: str, file_glob: str | None = None) -> int:
-    """How many tasks a batch scan of the topic files present now splits into."""
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder).rdd.getNumPartitions()
-
-
 def stream_kafka_topic(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -109,6 +101,15 @@ def kafka_writer_options(bootstrap_servers: str, topic: str, compression: str =
     }
 
 
+def write_kafka_topic(records: DataFrame, bootstrap_servers: str, topic: str, compression: str = "gzip") -> None:
+    """Publish the key and value of topic records to a Kafka topic, which gives them their positions.
+
+    Needs the Kafka connector on the classpath.
+    """
+    options = kafka_writer_options(bootstrap_servers, topic, compression)
+    records.select("key", "value").write.format("kafka").options(**options).save()
+
+
 def envelopes(
     values: DataFrame,
     topic: str,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,18 +23,23 @@ from minutely.functions.messages import decode_stats, encode_stats
 from minutely.functions.payload import has_known_field, is_object, parse_events, parse_once, payload_keys
 from minutely.functions.text import decode_utf8
 from minutely.operators import reports
+from minutely.operators.delivery import payload_digest
 from minutely.operators.upsert import changelog_items, latest_per_field, reject_reason
 from minutely.operators.traffic import with_row
 from minutely.operators.windows import window_stats
 from minutely.schemas import AVERAGE_AGE_METRIC
 from minutely.session import path_exists
-from minutely.sources.topics import envelopes
+from minutely.sources.topics import envelopes, write_kafka_topic
 from minutely.streaming import table as stats_table
 
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_WATERMARK = "2 minutes"
 CHANGELOG_TOPIC = "computed_data"
 CHANGELOG_PARTITIONS = 4
+# Bits of a changelog offset below the micro-batch number (40), of which the
+# lowest count the rows of a task (24): 65,536 tasks of 16 million groups each.
+BATCH_SHIFT = 40
+TASK_ROW_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -83,12 +88,25 @@ def changelog_records(stats: DataFrame, batch_id: int, partitions: int = CHANGEL
     """Window statistics as changelog topic records.
 
     The key is the window start, so all versions of a group land in one
-    partition; the offset is the micro-batch number, which rises for every
-    key because a group is emitted at most once per micro-batch.
+    partition. The offset holds the micro-batch, the task and the row, so it is
+    unique and rises with the micro-batches. A replayed micro-batch gets the
+    same offsets, as its groups are hashed and sorted the same way.
     """
-    msgs = encode_stats(stats).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
-    msgs = msgs.withColumn("offset", F.lit(batch_id).cast("bigint")).withColumn("timestamp", F.current_timestamp())
-    return envelopes(msgs, CHANGELOG_TOPIC, key="key")
+    msgs = encode_stats(stats).sortWithinPartitions("window_start", "city")
+    row = F.monotonically_increasing_id().bitwiseAND((1 << TASK_ROW_BITS) - 1)
+    task = F.shiftleft(F.spark_partition_id().cast("bigint"), TASK_ROW_BITS)
+    return envelopes(
+        msgs.withColumn("offset", F.lit(batch_id << BATCH_SHIFT).cast("bigint") + task + row)
+        .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
+        .withColumn("timestamp", F.current_timestamp()),
+        CHANGELOG_TOPIC,
+        key="key",
+    )
+
+
+def published_batch(offset: str = "offset") -> Column:
+    """The micro-batch that published a changelog record."""
+    return F.shiftright(offset, BATCH_SHIFT)
 
 
 def start_window_job(
@@ -101,11 +119,13 @@ def start_window_job(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     trigger: Trigger = Trigger(),
     name: str | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """The main window job: publish every touched group's current value.
 
     One aggregation feeds all sinks: each micro-batch's updates are persisted
-    once, appended to the changelog topic folder, printed to the console as
+    once, appended to the changelog topic folder, published to the changelog
+    topic of ``kafka_servers``, printed to the console as
     key and JSON text (``console_rows`` rows, truncated) and passed to
     ``on_batch``.
     """
@@ -116,6 +136,8 @@ def start_window_job(
         try:
             if changelog_dir:
                 changelog_records(batch, batch_id).write.mode("append").parquet(changelog_dir)
+            if kafka_servers:
+                write_kafka_topic(changelog_records(batch, batch_id), kafka_servers, CHANGELOG_TOPIC)
             if console_rows:
                 print(f"-------- window updates, batch {batch_id} --------")
                 encode_stats(batch).select("key", "value").show(console_rows, truncate=True)
@@ -131,14 +153,12 @@ def start_window_job(
 
 
 def stats_upsert(
-    table_dir: str, rejects_dir: str | None = None, compact_every: int | None = None
+    table_dir: str, rejects_dir: str | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts window updates into a keyed table.
 
     Groups without a city cannot be keyed; they go to ``rejects_dir`` when
-    given, else they are kept in the table under a null city. With
-    ``compact_every``, every that many micro-batches the table is compacted
-    so readers resolve a short log.
+    given, else they are kept in the table under a null city.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -153,8 +173,6 @@ def stats_upsert(
             items.where(F.col("city").isNull()).drop("seq").write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
             items = items.where(F.col("city").isNotNull())
         stats_table.write_items(items, table_dir, f"b{batch_id:012d}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            stats_table.compact(batch.sparkSession, table_dir, f"b{batch_id:012d}")
 
     return handle
 
@@ -165,14 +183,12 @@ def start_receiver(
     rejects_dir: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """The receiver: fold changelog records into the keyed statistics table.
 
     Records that cannot be keyed are written to ``rejects_dir`` with the
     reason, never to the table. Per key and field the latest record where the
-    field is set wins, so replaying a batch changes nothing. With
-    ``compact_every``, the table is compacted every that many micro-batches.
+    field is set wins, so replaying a batch changes nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -182,8 +198,6 @@ def start_receiver(
             stats_table.write_items(changelog_items(rows.where(F.col("reason").isNull())), table_dir, f"b{batch_id:012d}")
         finally:
             rows.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            stats_table.compact(batch.sparkSession, table_dir, f"b{batch_id:012d}")
 
     writer = changelog_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return trigger.apply(writer).start()
@@ -201,35 +215,29 @@ def rejected(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_dedup(
-    topic_stream: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    late_limit: str | None = None,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
+def start_dedup(topic_stream: DataFrame, table_dir: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Drop redelivered records: keep the first (partition, offset) of each (value, timestamp).
 
-    The state holds one entry per distinct (value, timestamp). With
-    ``late_limit`` a watermark on the record timestamp evicts entries once no
-    copy can still arrive, which bounds the state; records older than the
-    watermark are then dropped. Without it nothing is dropped and the state
-    grows with the number of distinct events (use the RocksDB state store).
+    Each micro-batch keeps its own first copies; readers settle copies of
+    different micro-batches (see :func:`read_dedup`), so the stream has no state.
     """
-    src = topic_stream.withWatermark("timestamp", late_limit) if late_limit else topic_stream
-    firsts = src.groupBy("value", "timestamp").agg(F.min(F.struct("partition", "offset")).alias("first"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        _first_copies(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = topic_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
 
 
+def _first_copies(records: DataFrame) -> DataFrame:
+    first = F.min(F.struct("partition", "offset", "value")).alias("first")
+    return records.groupBy(payload_digest().alias("digest"), "timestamp").agg(first).select("first.*", "timestamp")
+
+
 def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The kept records: one per distinct (value, timestamp), from its first occurrence."""
-    firsts = spark.read.parquet(table_dir).groupBy("value", "timestamp").agg(F.min("first").alias("first"))
-    return firsts.select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "value", "timestamp")
+    schema = "partition int, offset bigint, value binary, timestamp timestamp"
+    return _first_copies(spark.read.schema(schema).parquet(table_dir))
 
 
 def with_quarantine_reason(records: DataFrame, value: str = "value") -> DataFrame:

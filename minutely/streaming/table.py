@@ -7,11 +7,7 @@ per key with :func:`minutely.operators.upsert.latest_per_field`. A write
 costs the size of the batch, not of the table. Part names sort in the order
 the parts were written.
 
-:func:`compact` writes the resolved state up to a part as one new part that
-sorts right after it; readers start at the latest such part, so the log they
-resolve stays short. Earlier parts are left in place for a retention policy
-to remove. A table format with ``MERGE`` can replace this log where one is
-available.
+A table format with ``MERGE`` can replace this log where one is available.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from minutely.operators.upsert import latest_per_field
 from minutely.schemas import STATS_SCHEMA
-from minutely.session import materialize
 
 SEQ_TYPE = StructType(
     [
@@ -44,57 +39,13 @@ def write_items(items: DataFrame, table_dir: str, part: str) -> None:
     items.select(*cols).write.mode("overwrite").parquet(f"{table_dir}/part={part}")
 
 
-# Suffix of a compacted part: it sorts after the part it was compacted through
-# and before any later part.
-COMPACTED_SUFFIX = "~"
-
-
-def part_names(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of the parts written so far, in order (folder names only; no data is read)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jvm_path) if st.isDirectory()]
-    return sorted(n[len("part="):] for n in names if n.startswith("part="))
-
-
 def read_items(spark: SparkSession, table_dir: str, before: str | None = None) -> DataFrame:
-    """The items readers need: those of the latest compacted part and of every later part.
-
-    With ``before``, only parts whose names sort before it are considered,
-    as they stood when that part did not exist yet.
-    """
+    """The items of all parts, or of those whose names sort before ``before``."""
     items = spark.read.schema(ITEM_SCHEMA).parquet(table_dir)
-    names = part_names(spark, table_dir)
-    if before is not None:
-        items = items.where(F.col("part") < F.lit(before))
-        names = [n for n in names if n < before]
-    compacted = [n for n in names if n.endswith(COMPACTED_SUFFIX)]
-    if compacted:
-        items = items.where(F.col("part") >= F.lit(compacted[-1]))
-    return items
+    return items if before is None else items.where(F.col("part") < F.lit(before))
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table resolved to one row per (window_start, city), latest value per field."""
     resolved = latest_per_field(read_items(spark, table_dir), STATS_KEYS, STATS_FIELDS, "seq")
     return resolved.select("window_start", "city", "avg_age", "event_count")
-
-
-def compact(spark: SparkSession, table_dir: str, through: str) -> str:
-    """Write the state up to and including part ``through`` as one part; return its name.
-
-    Each key keeps its latest value per field and the greatest order of its
-    items, which is below the order of every later item, so later parts still
-    win. Running it again for the same part rewrites the same rows.
-    """
-    name = through + COMPACTED_SUFFIX
-    upto = read_items(spark, table_dir, before=name)
-    resolved = upto.groupBy(*STATS_KEYS).agg(
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f) for f in STATS_FIELDS],
-        F.max("seq").alias("seq"),
-    )
-    staged = materialize(resolved)
-    write_items(staged, table_dir, name)
-    return name

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from minutely.functions.messages import decode_stats
 from minutely.functions.payload import parse_events
-from minutely.operators import reports
+from minutely.operators import reports, traffic
 from minutely.operators.upsert import latest_per_field, split_keyed
 from minutely.operators.windows import window_stats
 from minutely.schemas import ENVELOPE_SCHEMA
@@ -211,3 +212,48 @@ def test_rank_all_orders_across_range_partitions(spark):
     assert [(c, p) for c, p, _ in got] == expected
     assert [r[2] for r in got] == list(range(1, 1001))
     assert rows_of(reports.rank_all(df.limit(0))) == []
+
+
+@pytest.mark.parametrize(
+    ("payload", "is_object", "city"),
+    [
+        ("{'wiek':30,'miasto zamieszkania':'A'}", False, None),  # single quotes aren't JSON
+        ('{"wiek":NaN,"miasto zamieszkania":"A"}', False, None),
+        ('{"miasto zamieszkania":7.10}', True, "7.10"),
+        ('{"miasto zamieszkania": 1e2}', True, "1e2"),
+        ('{"miasto zamieszkania":"7.1"}', True, "7.1"),
+        ('{"miasto zamieszkania":{"a":1,"a":2}}', True, None),
+    ],
+)
+def test_only_standard_json_counts(spark, payload, is_object, city):
+    """Payloads made up for the test, to hold what lenient parsers let through."""
+    from minutely.session import use_utc
+
+    use_utc(spark)
+    row = (0, 0, payload.encode(), dt.datetime(2024, 1, 1))
+    records = spark.createDataFrame([row], "partition int, offset long, value binary, timestamp timestamp")
+    got = parse_events(records, with_object=True).first()
+    assert (got["is_object"], got["city"], got["age"]) == (is_object, city, None)
+
+
+def test_changelog_mean_must_be_a_number(spark):
+    values = [b'{"avg_wiek":"NaN","count":1}', b'{"avg_wiek":"Infinity","count":1}']
+    records = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    assert [r["avg_age"] for r in decode_stats(records).collect()] == [None, None]
+
+
+def test_forecast_counts_how_often_an_hour_occurs(spark):
+    """One event in each of 36 hours means one event in every hour to come."""
+    start = dt.datetime(2024, 1, 1)
+    events = spark.createDataFrame([(start + dt.timedelta(hours=h), "A") for h in range(36)], "ts timestamp, city string")
+    assert {r["forecast"] for r in traffic.forecast_hourly(events).collect()} == {1.0}
+
+
+def test_backfill_survives_an_unfinished_progress_record(spark):
+    import os
+
+    from minutely.plans.backfill import last_completed_slice
+
+    folder = run_dir(spark, "backfill-progress")
+    os.makedirs(f"{folder}/progress/_temporary")
+    assert last_completed_slice(spark, folder) == -1

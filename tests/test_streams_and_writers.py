@@ -211,13 +211,7 @@ def test_live_average_is_kept_incrementally_over_many_batches(spark, small):
         piece.coalesce(1).write.parquet(f"{out}/topic/piece={i}")
     handler = streams.average_age_upsert(spark, f"{out}/table", f"{out}/null_city", f"{out}/answers")
     source = stream_topic(spark, f"{out}/topic/*", max_files_per_trigger=1)
-    compacting = streams.stats_upsert(f"{out}/compacted", f"{out}/compacted_null", compact_every=2)
-
-    def both(batch, batch_id):
-        handler(batch, batch_id)
-        compacting(batch, batch_id)
-
-    q = streams.run(streams.start_window_job(source, f"{out}/checkpoint", on_batch=both))
+    q = streams.run(streams.start_window_job(source, f"{out}/checkpoint", on_batch=handler))
     batches = sorted({p["batchId"] for p in q.recentProgress})
     assert len(batches) >= 5
     items = stats_table.read_items(spark, f"{out}/table")
@@ -227,8 +221,90 @@ def test_live_average_is_kept_incrementally_over_many_batches(spark, small):
         expected = rows_of(reports.weighted_mean(table))
         got = rows_of(spark.read.parquet(f"{out}/answers/batch_id={b}"))
         assert_rows_equal(got, expected)
-    # The table compacted every two micro-batches resolves to the same rows.
-    assert_keyed_equal(
-        rows_of(stats_table.read_table(spark, f"{out}/compacted")), rows_of(stats_table.read_table(spark, f"{out}/table")), 2
-    )
-    assert any(n.endswith(stats_table.COMPACTED_SUFFIX) for n in stats_table.part_names(spark, f"{out}/compacted"))
+
+
+def _window_job_runs(spark, records, folder, pieces):
+    """Run the window job after each part of the topic arrives, always from the same checkpoint."""
+    from minutely.sources.topics import stream_topic
+    from minutely.streaming import jobs as streams
+
+    top = records.agg(F.max("offset")).first()[0]
+    step = top // pieces + 1
+    for i in range(pieces):
+        part = records.where((F.col("offset") >= i * step) & (F.col("offset") < (i + 1) * step))
+        part.write.parquet(f"{folder}/topic/piece={i}")
+        topic = stream_topic(spark, f"{folder}/topic/*")
+        streams.run(streams.start_window_job(topic, f"{folder}/checkpoint", f"{folder}/changelog"))
+    return rows_of(jobs.latest_published(spark, f"{folder}/changelog"))
+
+
+def test_restarted_window_job_drops_only_late_records(spark, data_root):
+    folder = run_dir(spark, "late-drop")
+    got = _window_job_runs(spark, tables.raw_messages(spark, f"{data_root}/sf0.01"), folder, 6)
+    full = {(r[0], r[1]): r[3] for r in rows_of(jobs.window_city_stats(spark, f"{data_root}/sf0.01"))}
+    assert all(r[3] <= full[r[0], r[1]] for r in got)
+    assert 0.9 * sum(full.values()) < sum(r[3] for r in got) < sum(full.values())
+    log = spark.read.parquet(f"{folder}/changelog")
+    assert log.count() == log.select("partition", "offset").distinct().count()
+
+
+def test_published_events_can_be_streamed(spark, small, monkeypatch):
+    """The published folder holds full records; the window job reads them and finds the same events."""
+    from minutely.sources import topics
+    from minutely.streaming import jobs as streams
+
+    sent = []
+    monkeypatch.setattr(jobs, "write_kafka_topic", lambda records, servers, topic: sent.append((records, servers, topic)))
+    jobs.publish_resident_events(spark, small, kafka_servers="broker:9092")
+    records, servers, topic = sent[0]
+    assert (servers, topic) == ("broker:9092", "raw_topic") and tuple(records.columns) == topics.ENVELOPE_COLUMNS
+    assert records.where("partition IS NULL OR offset IS NULL OR topic IS NULL").count() == 0
+    out = run_dir(spark, "published")
+    topics.write_topic(records, f"{out}/topic")
+    source = topics.stream_topic(spark, f"{out}/topic")
+    streams.run(streams.start_window_job(source, f"{out}/checkpoint", f"{out}/changelog"))
+    assert sum(r[3] for r in rows_of(jobs.latest_published(spark, f"{out}/changelog"))) == records.count()
+
+
+def test_kafka_writer_sends_key_and_value(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from minutely.sources import topics
+
+    seen = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, kind: seen.update(kind=kind, columns=self._df.columns) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **options: seen.update(options) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: seen.update(saved=True))
+    records = spark.createDataFrame([(b"k", b"v", "t")], "key binary, value binary, topic string")
+    topics.write_kafka_topic(records, "broker:9092", "computed_data")
+    assert seen == {
+        "kind": "kafka",
+        "columns": ["key", "value"],
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "computed_data",
+        "kafka.compression.type": "gzip",
+        "saved": True,
+    }
+
+
+def test_console_shows_keys_and_values(spark, small, capsys):
+    messages = rows_of(jobs.print_window_updates(spark, small, rows=5))
+    printed = capsys.readouterr().out
+    assert "window updates, batch 0" in printed
+    shown = [line.split("|")[1:3] for line in printed.splitlines() if line.startswith("|20")]
+    assert 0 < len(shown) <= 5
+    assert all(any(key == k and v.startswith(value[:17]) for _, k, v in messages) for key, value in shown)
+
+
+def test_receiver_goes_on_where_it_stopped(spark, small):
+    """Records added after the first run are applied; the first ones aren't applied again."""
+    whole = rows_of(jobs.changelog_upsert_receiver(spark, small))
+    folder, work = run_dir(spark, "receiver-tables"), run_dir(spark, "receiver-work")
+    spark.read.parquet(f"{small}/stats_snapshot.parquet").write.parquet(f"{folder}/stats_snapshot.parquet")
+    log = tables.stats_updates(spark, small)
+    half = log.approxQuantile("offset", [0.5], 0.0)[0]
+    log.where(F.col("offset") <= half).write.parquet(f"{folder}/stats_updates.parquet")
+    jobs.changelog_upsert_receiver(spark, folder, work_dir=work)
+    log.where(F.col("offset") > half).write.mode("append").parquet(f"{folder}/stats_updates.parquet")
+    assert_keyed_equal(rows_of(jobs.changelog_upsert_receiver(spark, folder, work_dir=work)), whole, 2)
+    assert spark.read.parquet(f"{work}/table").where("part != 'a_snapshot'").select("part").distinct().count() == 2

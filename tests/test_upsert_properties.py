@@ -89,20 +89,3 @@ def test_decoding_undoes_encoding(spark, rows):
     )
     back = decode_stats(msgs, keep=()).select("window_start", "city", "avg_age", "event_count")
     assert sorted(map(repr, rows_of(back))) == sorted(map(repr, [tuple(r) for r in data]))
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(items=updates, cuts=st.lists(st.integers(0, 25), min_size=1, max_size=4), at=st.integers(0, 4))
-def test_compaction_keeps_the_table(spark, items, cuts, at):
-    folder = run_dir(spark, "compaction-property")
-    bounds = sorted({0, len(items), *[c for c in cuts if c <= len(items)]})
-    names = []
-    for b, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        names.append(f"b{b:04d}")
-        stats_table.write_items(_items_df(spark, items[lo:hi], lo), folder, names[-1])
-        if b == min(at, len(bounds) - 2):
-            stats_table.compact(spark, folder, names[-1])
-            stats_table.compact(spark, folder, names[-1])
-    got = rows_of(stats_table.read_table(spark, folder).where(F.col("city").isNotNull()))
-    assert_keyed_equal(got, _expected(items), 2)
-    assert stats_table.read_items(spark, folder).select("part").distinct().count() <= len(names) + 1
