@@ -86,6 +86,7 @@ def _features(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
                 total = np.concatenate(([np.uint64(0)], np.cumsum(words.mix(found + np.uint64(salt)))))
                 digests.append((total[begin[1:]] - total[begin[:-1]]).view(np.int64))
             prefix = found[np.arange(len(found)) - begin[text] < keep[text]].view(np.int64)
+            bits = [_bitmap(found[i:j]) for i, j in zip(begin[:-1], begin[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -93,19 +94,20 @@ def _features(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
                     pa.array(digests[0]),
                     pa.array(digests[1]),
                     pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(keep))).astype(np.int32), pa.array(prefix)),
+                    pa.array(bits, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "d1", "d2", "prefix"],
+                names=["doc_id", "n_shingles", "d1", "d2", "prefix", "bits"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        features, "doc_id long, n_shingles long, d1 long, d2 long, prefix array<long>"
+        features, "doc_id long, n_shingles long, d1 long, d2 long, prefix array<long>, bits binary"
     )
 
 
-def _bitmap(sorted_set: np.ndarray) -> bytes:
+def _bitmap(shingles: np.ndarray) -> bytes:
     """A parity bitmap with at least two bits for each shingle: bit i tells if an odd number fell in bin i."""
-    bits = max(256, 1 << (2 * len(sorted_set) - 1).bit_length())
-    odd = np.bincount((sorted_set >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    bits = max(256, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
@@ -118,49 +120,49 @@ def _may_overlap(a: bytes, b: bytes, size_a: int, size_b: int, need: int) -> boo
     return (size_a + size_b - int(np.bitwise_count(x ^ y).sum())) // 2 >= need
 
 
-def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """Sorted shingle sets and bitmaps of the documents in ``ids`` (column ``doc_id``)."""
+def _possible(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs ``(a, b)`` whose set sizes and bitmaps allow the similarity."""
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pydict()
+            good = []
+            for size_a, size_b, p, q in zip(rows["m"], rows["n"], rows["p"], rows["q"], strict=True):
+                need = -(-percent * (size_a + size_b) // (100 + percent))
+                good.append(min(size_a, size_b) >= need and _may_overlap(p, q, size_a, size_b, need))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    left = features.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("m"), F.col("bits").alias("p"))
+    right = features.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), F.col("bits").alias("q"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "m", "n", "p", "q")
+    return joined.mapInArrow(bounded, "a long, b long").distinct()
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Keep the pairs ``(a, b)`` whose shingle sets reach the similarity; only their texts are read again."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             found, text = words.shingles(words.words(batch.column("text"), lower=True), width)
             begin = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            each = [np.unique(found[i:j]) for i, j in zip(begin[:-1], begin[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([_bitmap(s) for s in each], pa.binary()),
-                    pa.array([s.tobytes() for s in each], pa.binary()),
-                ],
-                names=["doc_id", "bits", "shingles"],
-            )
-
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, bits binary, shingles binary"
-    )
+            each = [np.unique(found[i:j]).tobytes() for i, j in zip(begin[:-1], begin[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(each, pa.binary())], names=["doc_id", "shingles"])
 
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs ``(a, b)`` whose sets reach the similarity."""
-
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pydict()
             good = []
-            for x, y, p, q in zip(rows["x"], rows["y"], rows["p"], rows["q"], strict=True):
-                size_a, size_b = len(x) // 8, len(y) // 8
-                need = -(-percent * (size_a + size_b) // (100 + percent))
-                if min(size_a, size_b) < need or not _may_overlap(p, q, size_a, size_b, need):
-                    good.append(False)
-                    continue
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 both = np.sort(np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (size_a + size_b - shared))
+                good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"), F.col("bits").alias("p"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"), F.col("bits").alias("q"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "p", "q").mapInArrow(bounded, "a long, b long")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
+    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    shingles = stored(chosen.mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+    left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -191,7 +193,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .where("members > 1"),
         "shingle-tiles",
     )
-    sets = stored(_sets(docs, tiles.select(F.col("rep").alias("doc_id")).distinct(), width), "shingle-sets")
     first = (
         tiles.where("rep > leader")
         .groupBy("rep", "leader")
@@ -200,7 +201,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
         .select(F.col("rep").alias("a"), "b")
     )
-    links = stored(_similar(first, sets, percent), "near-links")
+    first = stored(_possible(first, features, percent), "possible-links")
+    links = stored(_similar(first, docs, width, percent), "near-links")
     group = components(links)
 
     grouped = tiles.join(group.withColumnRenamed("vertex", "rep"), "rep", "left").select(
@@ -223,7 +225,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.col("rep").alias("a"), "b")
         .distinct()
     )
-    more = _similar(rest, sets, percent)
+    rest = stored(_possible(rest, features, percent), "possible-links")
+    more = _similar(rest, docs, width, percent)
     final = components(links.union(more)).withColumnRenamed("vertex", "rep")
     members = classes.join(final, "rep", "left").select(*same, "rep", F.coalesce("component", "rep").alias("component"))
     return features.select("doc_id", *same).join(members, same, "left").select(
