@@ -10,17 +10,17 @@ linked. It runs in five steps, none of which holds a group of documents whole.
    enough must share one of these (the prefix rule), so a passage that many
    documents share brings documents together only if little else is in them.
    Documents with equal sets are represented by the smallest id.
-3. Sets that share a shingle and a size band form a tile. Each set is compared
-   first with the tile leader that it shares most shingles with; this joins
-   groups of copies through one link each instead of all their pairs.
-4. Pairs of a tile that are still in different groups are compared as well.
+3. Sets that share one of these shingles form a tile. Each set is compared
+   first with the tile leader that it shares most shingles with, in a few rounds
+   with other leaders; this joins groups of copies through few links.
+4. Sets of a tile that are still in different groups are compared as well, each
+   with those in its band of sizes.
 5. A comparison first bounds the overlap from above by the bits in which the
    bitmaps differ, and only pairs that pass it intersect their sorted sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +35,10 @@ from minutely.llm.storage import stored
 #: Bins of the frequency count. More bins tell frequent shingles apart in larger corpora.
 COUNT_BINS = 1 << 18
 _BLOCK = 1 << 12
+#: Times that every set is compared with a leader of its tiles before all pairs that are left.
+STAR_ROUNDS = 2
+#: Sets of a tile that are compared in one task; larger tiles are cut.
+TILE = 2048
 
 
 def shingle_counts(docs: DataFrame, width: int, bins: int = COUNT_BINS) -> np.ndarray:
@@ -165,6 +169,66 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
+def _open_tiles(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """The tiles whose sets are in several groups still, with each set's ``group``."""
+    grouped = tiles.join(groups.withColumnRenamed("vertex", "rep"), "rep", "left").select(
+        "shingle", "rep", "size", F.coalesce("component", "rep").alias("group")
+    )
+    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(mixed.select("shingle"), "shingle", "left_semi")
+
+
+def _compare_tile(size: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set of a tile, sorted by size, the later sets of other groups that may be similar to it."""
+    length = np.array([len(x) for x in bits])
+    for width in np.unique(length):
+        # Similar sets have bitmaps of one length or of twice that, which fold to the shorter one.
+        near = np.flatnonzero((length == width) | (length == 2 * width))
+        words_of = [np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8) for i in near]
+        table = np.array([np.bitwise_xor.reduce(w, axis=0) for w in words_of])
+        for row in np.flatnonzero(length[near] == width):
+            i = near[row]
+            end = np.searchsorted(size[near], size[i] * 100 // percent, side="right")
+            later = slice(row + 1, max(end, row + 1))
+            total = size[i] + size[near[later]]
+            differ = np.bitwise_count(table[later] ^ table[row]).sum(axis=1, dtype=np.int64)
+            fits = ((total - differ) // 2 >= -(-percent * total // (100 + percent))) & (group[near[later]] != group[i])
+            yield i, near[later][fits]
+
+
+def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a tile and whose bitmaps allow the similarity.
+
+    A tile is compared inside a task, so only possible pairs leave it. A large
+    tile is cut into chunks, and each two chunks meet in a task of their own.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        key = np.stack([rows.column(c).to_numpy() for c in ("size", "second", "first", "shingle")])
+        order = np.lexsort(key)
+        cuts = np.flatnonzero((np.diff(key[1:, order], axis=1) != 0).any(axis=0)) + 1
+        rep, group = rows.column("rep").to_numpy(), rows.column("group").to_numpy()
+        bits = rows.column("bits").to_pylist()
+        found: set[tuple[int, int]] = set()
+        for tile in np.split(order, cuts):
+            for i, others in _compare_tile(key[0, tile], group[tile], [bits[j] for j in tile], percent):
+                found.update((int(rep[tile[i]]), int(x)) for x in rep[tile[others]])
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    sizes = open_tiles.groupBy("shingle").agg(F.ceil(F.count("*") / TILE).cast("int").alias("chunks"))
+    chunk = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
+    placed = (
+        open_tiles.join(sizes, "shingle")
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .select("shingle", "rep", "size", "group", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
+    )
+    tasks = max(1, open_tiles.count() // (4 * TILE))
+    bucket = F.pmod(F.xxhash64("shingle", "first", "second"), F.lit(tasks)).alias("bucket")
+    signed = placed.join(features.select(F.col("doc_id").alias("rep"), "bits"), "rep")
+    return signed.groupBy(bucket).applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -189,43 +253,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tiles = stored(
         distinct.select(F.explode("prefix").alias("shingle"), "rep", F.col("n_shingles").alias("size"))
         .withColumn("members", F.count("*").over(by_shingle))
-        .withColumn("leader", F.min("rep").over(by_shingle))
-        .where("members > 1"),
+        .where("members > 1")
+        .drop("members"),
         "shingle-tiles",
     )
-    first = (
-        tiles.where("rep > leader")
-        .groupBy("rep", "leader")
-        .count()
-        .groupBy("rep")
-        .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-        .select(F.col("rep").alias("a"), "b")
-    )
-    first = stored(_possible(first, features, percent), "possible-links")
-    links = stored(_similar(first, docs, width, percent), "near-links")
-    group = components(links)
-
-    grouped = tiles.join(group.withColumnRenamed("vertex", "rep"), "rep", "left").select(
-        "shingle", "rep", "size", F.coalesce("component", "rep").alias("group"), _band(F.col("size"), percent).alias("band")
-    )
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_tiles = stored(grouped.join(mixed.select("shingle"), "shingle", "left_semi"), "open-tiles")
-    other = open_tiles.select(
-        "shingle",
-        F.col("rep").alias("b"),
-        F.col("size").alias("size_b"),
-        F.col("group").alias("group_b"),
-        # A similar set lies in the same size band or in the one above.
-        F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"),
-    )
-    rest = (
-        open_tiles.join(other, ["shingle", "band"])
-        .where("group != group_b AND (size < size_b OR size = size_b AND rep < b)")
-        .where(F.col("size") * 100 >= F.col("size_b") * percent)
-        .select(F.col("rep").alias("a"), "b")
-        .distinct()
-    )
-    rest = stored(_possible(rest, features, percent), "possible-links")
+    open_tiles, links = tiles.withColumn("group", F.col("rep")), None
+    for number in range(STAR_ROUNDS):
+        # Another leader each time, so a set that isn't like one of them meets others of its group.
+        leader = F.min(F.struct(F.xxhash64("rep", F.lit(number)).alias("chance"), "rep", "group")).over(by_shingle)
+        star = (
+            open_tiles.withColumn("leader", leader)
+            .where("leader.group != group")
+            .groupBy(F.col("rep").alias("a"), F.col("leader.rep").alias("b"))
+            .count()
+            .groupBy("a")
+            .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+        )
+        found = _similar(stored(_possible(star, features, percent), "possible-links"), docs, width, percent)
+        links = stored(found if links is None else links.union(found), "near-links")
+        open_tiles = stored(_open_tiles(tiles, components(links)), "open-tiles")
+    rest = stored(_tile_pairs(open_tiles, features, percent), "possible-links")
     more = _similar(rest, docs, width, percent)
     final = components(links.union(more)).withColumnRenamed("vertex", "rep")
     members = classes.join(final, "rep", "left").select(*same, "rep", F.coalesce("component", "rep").alias("component"))
@@ -235,8 +282,3 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.when(F.col("doc_id").isNotNull(), F.coalesce("rep", "doc_id")).alias("representative"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
-
-
-def _band(size, percent: int):
-    """Number of the size band; bands grow by the factor that similar sets may differ by."""
-    return F.floor(F.log(size.cast("double")) / math.log(100 / percent)).cast("int")
