@@ -39,6 +39,8 @@ _BLOCK = 1 << 12
 STAR_ROUNDS = 2
 #: Sets of a tile that are compared in one task; larger tiles are cut.
 TILE = 2048
+#: Places of sets in tiles that a task handles, on average.
+TASK_ROWS = 16 * TILE
 
 
 def shingle_counts(docs: DataFrame, width: int, bins: int = COUNT_BINS) -> np.ndarray:
@@ -199,34 +201,52 @@ def _compare_tile(size: np.ndarray, group: np.ndarray, bits: list[bytes], percen
 def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share a tile and whose bitmaps allow the similarity.
 
-    A tile is compared inside a task, so only possible pairs leave it. A large
-    tile is cut into chunks, and each two chunks meet in a task of their own.
+    Tiles are compared inside tasks, so only possible pairs leave them. Tiles
+    with the same smallest member (by hash) mostly hold the same sets, so they go
+    to one task, which reads each set's bitmap once and names a pair once. Their
+    share of a task is limited, and a large tile is cut into chunks, of which
+    each two meet in a task.
     """
 
     def compare(rows: pa.Table) -> pa.Table:
-        key = np.stack([rows.column(c).to_numpy() for c in ("size", "second", "first", "shingle")])
-        order = np.lexsort(key)
-        cuts = np.flatnonzero((np.diff(key[1:, order], axis=1) != 0).any(axis=0)) + 1
-        rep, group = rows.column("rep").to_numpy(), rows.column("group").to_numpy()
+        size, rep, group = (rows.column(c).to_numpy() for c in ("size", "rep", "group"))
         bits = rows.column("bits").to_pylist()
+        shared = rows.column("tiles").combine_chunks()
+        row = np.repeat(np.arange(rows.num_rows), np.diff(shared.offsets.to_numpy()))
+        key = np.stack([shared.flatten().field(c).to_numpy() for c in ("second", "first", "shingle")])
+        order = np.lexsort((row, size[row], *key))
+        cuts = np.flatnonzero((np.diff(key[:, order], axis=1) != 0).any(axis=0)) + 1
         found: set[tuple[int, int]] = set()
-        for tile in np.split(order, cuts):
-            for i, others in _compare_tile(key[0, tile], group[tile], [bits[j] for j in tile], percent):
+        for members in {tile.tobytes() for tile in np.split(row[order], cuts)}:
+            tile = np.frombuffer(members, row.dtype)
+            for i, others in _compare_tile(size[tile], group[tile], [bits[j] for j in tile], percent):
                 found.update((int(rep[tile[i]]), int(x)) for x in rep[tile[others]])
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    sizes = open_tiles.groupBy("shingle").agg(F.ceil(F.count("*") / TILE).cast("int").alias("chunks"))
+    tiles = stored(
+        open_tiles.groupBy("shingle").agg(
+            F.ceil(F.count("*") / TILE).cast("int").alias("chunks"),
+            (F.count("*") * F.ceil(F.count("*") / TILE)).alias("rows"),
+            F.min(F.xxhash64("rep")).alias("home"),
+        ),
+        "tile-sizes",
+    )
+    tasks = max(1, (tiles.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS)
+    homes = tiles.groupBy("home").agg(F.ceil(F.sum("rows") / TASK_ROWS).alias("parts"))
+    split = tiles.join(homes, "home").select("shingle", "chunks", "home", F.pmod(F.xxhash64("shingle"), "parts").alias("part"))
     chunk = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
     placed = (
-        open_tiles.join(sizes, "shingle")
+        open_tiles.join(split, "shingle")
         .withColumn("chunk", chunk)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select("shingle", "rep", "size", "group", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
+        .withColumn("first", F.least("chunk", "other"))
+        .withColumn("second", F.greatest("chunk", "other"))
+        .withColumn("bucket", F.pmod(F.xxhash64("home", "part", "first", "second"), F.lit(tasks)))
+        .groupBy("rep", "bucket", "size", "group")
+        .agg(F.collect_list(F.struct("shingle", "first", "second")).alias("tiles"))
     )
-    tasks = max(1, open_tiles.count() // (4 * TILE))
-    bucket = F.pmod(F.xxhash64("shingle", "first", "second"), F.lit(tasks)).alias("bucket")
     signed = placed.join(features.select(F.col("doc_id").alias("rep"), "bits"), "rep")
-    return signed.groupBy(bucket).applyInArrow(compare, "a long, b long").distinct()
+    return signed.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
