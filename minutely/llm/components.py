@@ -15,20 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     matter). Returns ``(vertex, component)`` for every vertex of a link. Each
     round points all larger neighbours of a vertex, then all smaller ones, to
     the smallest; the link count never grows and the rounds are logarithmic in
-    practice. Only a count and a checksum reach the Spark driver.
+    practice. Only a count reaches the Spark driver.
     """
     edges = stored(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "links"
     )
-    seen = _fingerprint(edges)
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         edges = _star(both, larger=True)
         edges = stored(_star(edges, larger=False), "links")
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct()
     )
@@ -45,6 +40,8 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return found.where("u > v").distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex links to one smaller vertex at most, and that one to none."""
+    ends = edges.select("u", F.lit(1).alias("down"), F.lit(0).alias("up")).union(edges.select("v", F.lit(0), F.lit(1)))
+    between = ends.groupBy("u").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 AND down > 0")
+    return between.count() == 0

@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .drop("members"),
         "shingle-tiles",
     )
-    open_tiles, links = tiles.withColumn("group", F.col("rep")), None
+    open_tiles, groups = tiles.withColumn("group", F.col("rep")), None
     for number in range(STAR_ROUNDS):
         # Another leader each time, so a set that isn't like one of them meets others of its group.
         leader = F.min(F.struct(F.xxhash64("rep", F.lit(number)).alias("chance"), "rep", "group")).over(by_shingle)
@@ -290,11 +290,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
         )
         found = _similar(stored(_possible(star, features, percent), "possible-links"), docs, width, percent)
-        links = stored(found if links is None else links.union(found), "near-links")
-        open_tiles = stored(_open_tiles(tiles, components(links)), "open-tiles")
+        groups = components(found if groups is None else found.union(groups))
+        open_tiles = stored(_open_tiles(tiles, groups), "open-tiles")
     rest = stored(_tile_pairs(open_tiles, features, percent), "possible-links")
     more = _similar(rest, docs, width, percent)
-    final = components(links.union(more)).withColumnRenamed("vertex", "rep")
+    final = components(more.union(groups)).withColumnRenamed("vertex", "rep")
     members = classes.join(final, "rep", "left").select(*same, "rep", F.coalesce("component", "rep").alias("component"))
     return features.select("doc_id", *same).join(members, same, "left").select(
         "doc_id",

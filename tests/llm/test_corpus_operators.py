@@ -14,7 +14,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from minutely.llm import html_text, language, licenses, mixing, near_duplicates, nearest, packing, quality, resharding, token_counts
+from minutely.llm import (
+    components,
+    html_text,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    resharding,
+    token_counts,
+)
 
 DOCS = "doc_id long, text string, lang string, source string, size int"
 BASE = " ".join(f"word{i}" for i in range(60)) + "."
@@ -162,3 +174,16 @@ def test_main_text_of_a_page():
     one, too.<form><input>Send</form></article><section id="comments"><p>Nice, thanks!</p></section><footer>(c)</footer>"""
     assert html_text.main_text(page) == "Head\nFirst, a long line & more.\nSecond one, too."
     assert html_text.main_text("") == "" and html_text.main_text("<p>") == ""
+
+
+@pytest.mark.parametrize(
+    "links", [[], [(3, 3)], [(2, 1), (1, 2), (3, 1)], [(i, i + 1) for i in range(40)], [(9, 5), (9, 2), (7, 5), (4, 8)]]
+)
+def test_components_reach_the_smallest_vertex(spark, links):
+    group = {x: x for a, b in links if a != b for x in (a, b)}
+    for _ in group:
+        for a, b in links:
+            if a != b:
+                group[a] = group[b] = min(group[a], group[b])
+    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(group.items())
