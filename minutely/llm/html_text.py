@@ -60,8 +60,11 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
-        if text and not here.outside:
-            blocks.append((here, text, linked))
+        if text:
+            around = here
+            while around.tag in _INLINE:
+                around = around.parent
+            blocks.append((around, text, linked))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -83,16 +86,25 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                 parts.append(" ")
             elif tag == "a":
                 links = 0 if token["end"] else 1
-            if not _furniture(token):
-                continue
+            # Furniture inside a line ends at its own end tag, a link also at the next link; the line goes on after it.
+            if token["end"] or tag == "a":
+                here = _after_inline(here, tag)
+            if tag not in _EMPTY and _furniture(token):
+                here = _Element(tag, here, True)
+            elif not token["end"] and here.tag == tag:
+                here = _Element(tag, here, True)
+            continue
         close_block()
         if tag in _EMPTY:
             continue
         if not token["end"]:
             # A block ends an open paragraph, and a list item or cell the one before it.
             ends = _SELF_CLOSING.get(tag, set()) | {"p"}
-            if here.tag in ends and here.parent:
-                here = here.parent
+            block = here
+            while block.tag in _INLINE:
+                block = block.parent
+            if block.tag in ends and block.parent:
+                here = block.parent
             outside = here.outside or tag in _OUTSIDE or tag == "header" and not _inside_article(here) or _furniture(token)
             here = _Element(tag, here, outside)
             continue
@@ -107,6 +119,16 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
     return blocks
 
 
+def _after_inline(here: _Element, tag: str) -> _Element:
+    """Where the page goes on after the end of inline element ``tag``, if one is open in this block."""
+    node = here
+    while node.tag in _INLINE:
+        if node.tag == tag:
+            return node.parent
+        node = node.parent
+    return here
+
+
 def _furniture(token: re.Match) -> bool:
     rest = token["rest"]
     return bool(

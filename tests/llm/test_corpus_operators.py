@@ -176,6 +176,21 @@ def test_main_text_of_a_page():
     assert html_text.main_text("") == "" and html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<p>Text <a class="share">Share</a> more text.</p><p>End.</p>', "Text more text.\nEnd."),
+        ('<a id="related"></a><h2>Head</h2><p>Text.</p>', "Head\nText."),
+        ('<p>One <span class="share">Share <span>now</span> or</span> two.<p>Three.', "One two.\nThree."),
+        ('<p>One <span class="share">Share<p>Two.', "One\nTwo."),
+        ('<p>One <a class="share">Share<a href="x">link</a> two.</p>', "One link two."),
+        ('<p>One.</p><a class="promo"><div>Buy</div></a><p>Two.</p>', "One.\nTwo."),
+    ],
+)
+def test_text_goes_on_after_furniture_inside_a_line(html, text):
+    assert html_text.main_text(f"<body><article>{html}</article>") == text
+
+
 @pytest.mark.parametrize(
     "links", [[], [(3, 3)], [(2, 1), (1, 2), (3, 1)], [(i, i + 1) for i in range(40)], [(9, 5), (9, 2), (7, 5), (4, 8)]]
 )
