@@ -20,7 +20,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Elements that never hold the article's text.
 _OUTSIDE = frozenset("head nav footer aside form button select menu dialog".split())
 #: Words in class, id and role names that mark page furniture.
@@ -30,6 +30,16 @@ _FURNITURE = re.compile(
     r"(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell what is around an element or whether something is on, not what the element is.
+_STATE = re.compile(r"(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)", re.IGNORECASE)
+#: Furniture with prose of its own, which may be longer than the article; readers' comments may even be articles.
+_PROSE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|modal|newsletter|notice|popup|promo\w*|related|sponsor\w*"
+    r"|subscribe)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run inside a line; all others begin and end a block.
 _INLINE = frozenset(
@@ -42,16 +52,21 @@ _LEVELS = 3
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "outside", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "outside", "article", "named", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, outside: bool):
+    def __init__(self, tag: str, parent: _Element | None, outside: bool, article: bool = False, named: str = ""):
         self.tag, self.parent, self.outside = tag, parent, outside
+        #: Whether it is or lies in an article, and its names if they are those of furniture.
+        self.article, self.named = article, named
         self.score = 0.0
         self.chars = self.linked = 0
 
 
 def _blocks(html: str) -> list[tuple[_Element, str, int]]:
-    """Blocks of text outside page furniture: the element around each, its text, and how much of it is in links."""
+    """Blocks of text outside page furniture: the element around each, its text, and how much of it is in links.
+
+    Elements that only have a name of furniture are still in it.
+    """
     here = _Element("", None, False)
     blocks: list[tuple[_Element, str, int]] = []
     parts: list[str] = []
@@ -89,7 +104,7 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
             # Furniture inside a line ends at its own end tag, a link also at the next link; the line goes on after it.
             if token["end"] or tag == "a":
                 here = _after_inline(here, tag)
-            if tag not in _EMPTY and _furniture(token):
+            if tag not in _EMPTY and _furniture(token, here):
                 here = _Element(tag, here, True)
             elif not token["end"] and here.tag == tag:
                 here = _Element(tag, here, True)
@@ -105,8 +120,15 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                 block = block.parent
             if block.tag in ends and block.parent:
                 here = block.parent
-            outside = here.outside or tag in _OUTSIDE or tag == "header" and not _inside_article(here) or _furniture(token)
-            here = _Element(tag, here, outside)
+            outside = here.outside or tag in _OUTSIDE or tag == "header" and not here.article
+            names = dict((kind.lower(), "".join(value)) for kind, *value in _NAMES.findall(token["rest"]))
+            main = tag == "main" or names.get("role", "").lower() == "main"
+            article = here.article or main or tag == "article"
+            here = _Element(tag, here, outside, article, "" if main else _furniture(token, here))
+            if main and not outside:
+                around = here.parent
+                while around:
+                    around.named, around = "", around.parent
             continue
         node = here
         while node.parent and node.tag != tag:
@@ -129,27 +151,65 @@ def _after_inline(here: _Element, tag: str) -> _Element:
     return here
 
 
-def _furniture(token: re.Match) -> bool:
-    rest = token["rest"]
-    return bool(
-        rest and not token["end"] and "=" in rest and any(_FURNITURE.search("".join(n)) for n in _NAMES.findall(rest))
-    ) and (token["tag"].lower() not in ("html", "body", "article", "main"))
+def _furniture(token: re.Match, around: _Element) -> str:
+    """The names of an element that say it is page furniture; '' if none does."""
+    tag, rest = token["tag"].lower(), token["rest"]
+    if token["end"] or "=" not in rest or tag in ("html", "body", "article", "main"):
+        return ""
+    found = []
+    for kind, *value in _NAMES.findall(rest):
+        names = " ".join(name for name in "".join(value).split() if not _STATE.fullmatch(name))
+        # Ids in the text are link targets made from its headings; only readers' comments have one of their own.
+        target = tag in _INLINE or tag in _HEADINGS or tag == "section" and around.article and names.lower() != "comments"
+        if _FURNITURE.search(names) and not (kind.lower() == "id" and target):
+            found.append(names)
+    return " ".join(found)
 
 
-def _inside_article(element: _Element | None) -> bool:
-    while element:
-        if element.tag in ("article", "main"):
-            return True
-        element = element.parent
-    return False
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
+
+
+def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Leave out blocks in elements named like furniture, unless such an element is a wrapper around the article.
+
+    A wrapper holds more of the page's paragraphs than what is outside all furniture.
+    """
+    while True:
+        kept, plain, has_article = [], 0.0, False
+        inside: dict[int, list] = {}
+        for block in blocks:
+            element, text, linked = block
+            points = _points(text, linked) if element.tag == "p" or element.article or len(text) >= 100 else 0.0
+            outermost, node = None, element
+            while node:
+                outermost, node = node if node.named else outermost, node.parent
+            if outermost is None:
+                kept.append(block)
+                plain += points
+                has_article = has_article or element.article
+                continue
+            held = inside.setdefault(id(outermost), [outermost, 0.0, False])
+            held[1] += points
+            held[2] = held[2] or element.article and not outermost.article
+        wrappers = []
+        for element, points, article in inside.values():
+            prose = _PROSE.search(element.named)
+            # Beside an article, only its own parts and holders of other articles can be wrappers.
+            fits = not prose and (article or element.article) if has_article else not prose or article
+            if fits and points > plain and not _COMMENTS.search(element.named):
+                wrappers.append((article or element.article, points, element))
+        if not wrappers:
+            return kept
+        max(wrappers, key=lambda w: w[:2])[2].named = ""
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line; '' if there is none."""
-    blocks = _blocks(html)
+    blocks = _without_furniture(_blocks(html))
     scored: dict[int, _Element] = {}
     for element, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
+        points = _points(text, linked)
         level, node = 0, element if element.tag not in ("p", "pre", "h1", "h2", "h3", "li", "td") else element.parent
         around = element
         while around:

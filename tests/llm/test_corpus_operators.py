@@ -191,6 +191,32 @@ def test_text_goes_on_after_furniture_inside_a_line(html, text):
     assert html_text.main_text(f"<body><article>{html}</article>") == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar"><p>Aside.</p></div></div>',
+        '<div class="page has-sidebar"><article>{}</article></div>',
+        '<div class="ad-layout"><article>{}</article></div><div id="comments"><article><p>Nice, very nice.</p></article></div>',
+        '<div class="social-page"><div class="menu-page">{}</div><div class="menu"><p>Home</p></div></div><p>(c)</p>',
+        '<div class="post comments-open">{}</div><div class="comments"><p>' + "Long, long. " * 90 + "</p></div>",
+        '<article><div class="entry-social">{}</div></article><div class="sidebar"><p>' + "Long, long. " * 90 + "</p></div>",
+        '<article>{}<section id="comments"><p>Nice.</p></section></article><div class="related"><article>More</article></div>',
+    ],
+)
+def test_a_name_of_furniture_does_not_drop_the_article(page):
+    article = '<h2 id="related-work">Work</h2><p>One, two, three.</p><p>Four, five.</p>'
+    assert html_text.main_text(f"<body>{page.format(article)}</body>") == "Work\nOne, two, three.\nFour, five."
+
+
+def test_sections_of_an_article_are_kept_whatever_their_id():
+    page = '<article><p>One, two.</p><section id="search-algorithms"><h3>Search</h3><p>Three, four.</p></section></article>'
+    assert html_text.main_text(page) == "One, two.\nSearch\nThree, four."
+
+
+def test_furniture_alone_is_no_article():
+    assert html_text.main_text('<div class="cookie-notice"><p>We use cookies, yes.</p></div><div class="menu">Home</div>') == ""
+
+
 @pytest.mark.parametrize(
     "links", [[], [(3, 3)], [(2, 1), (1, 2), (3, 1)], [(i, i + 1) for i in range(40)], [(9, 5), (9, 2), (7, 5), (4, 8)]]
 )
