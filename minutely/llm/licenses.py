@@ -3,8 +3,8 @@
 Every text is cut into overlapping windows of about a template's length. The
 smallest values of several hashes over a window's 5-word shingles are compared
 with the template's own; the number of hashes follows from the wanted chance of
-at least one match. A window that matches is then checked exactly, by the share
-of the template's shingles that it holds.
+at least one match. Around windows that match, the places that hold enough of the
+template's shingles are then found exactly, wherever the windows begin.
 """
 
 from __future__ import annotations
@@ -106,15 +106,55 @@ def _scan(found: np.ndarray, text: np.ndarray, templates: list[_Template], perce
                         hits.setdefault(index, set()).add((int(grids[t.step][first]), int(text[grids[t.step][block]])))
     for index, windows in hits.items():
         t = templates[index]
-        last_end = -1
+        width = t.step * t.blocks
+        need = -(-len(t.shingles) * percent // 100)
+        reached = -1
         for start, owner in sorted(windows):
-            start = max(start, int(begin[owner]), last_end)
-            end = min(start + t.step * t.blocks, int(begin[owner + 1]))
-            inside = np.flatnonzero(np.isin(found[start:end], t.shingles))
-            shared = len(np.unique(found[start:end][inside]))
-            if shared * 100 >= percent * len(t.shingles):
-                last_end = start + int(inside[-1]) + 1
-                yield owner, index, start + int(inside[0]) - int(begin[owner]), last_end - 1 - int(begin[owner]), shared
+            # One window more on both sides, as the notice may reach over the border.
+            low, end = max(start - width, int(begin[owner]), reached), min(start + 2 * width, int(begin[owner + 1]))
+            while low < end:
+                place = _place(found[low:end], t.shingles, need, width)
+                if place is None:
+                    break
+                first, last, shared = place
+                if low + last + 1 == end < begin[owner + 1]:
+                    end = min(end + width, int(begin[owner + 1]))
+                    continue
+                yield owner, index, low + first - int(begin[owner]), low + last - int(begin[owner]), shared
+                low = reached = low + last + 1
+
+
+def _place(found: np.ndarray, shingles: np.ndarray, need: int, width: int) -> tuple[int, int, int] | None:
+    """The first place, of at most ``width`` shingles, that holds ``need`` of a notice's: first, last, and how many.
+
+    It goes on as long as it gains more new shingles than it repeats, so the next copy isn't drawn in.
+    """
+    places = np.flatnonzero(np.isin(found, shingles)).tolist()
+    names = found[places].tolist()
+    count: dict[int, int] = {}
+    left, best, top, stop = 0, None, 0, len(found)
+    for right, at in enumerate(places):
+        if at >= stop:
+            break
+        count[names[right]] = count.get(names[right], 0) + 1
+        while at - places[left] >= width:
+            count[names[left]] -= 1
+            if not count[names[left]]:
+                del count[names[left]]
+            left += 1
+        score = 2 * len(count) - (right - left + 1)
+        if len(count) >= need and (best is None or score > top):
+            if best is None:
+                stop = places[left] + 2 * width
+            best, top = (left, right), score
+    if best is None:
+        return None
+    left, right = best
+    inside = names[left : right + 1]
+    # A lone shingle before the notice that comes again inside is not part of it.
+    while left < right and places[left + 1] - places[left] > 1 and names[left] in inside[1:]:
+        left, inside = left + 1, inside[1:]
+    return places[left], places[right], len(set(inside))
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, percent: int = CONTAINED_PERCENT) -> DataFrame:

@@ -138,6 +138,16 @@ def test_license_notices_are_found_in_place(docs):
     assert [(r["doc_id"], r["license"], r["first_word"], r["last_word"]) for r in rows] == [(14, "MIT (line)", 60, 64)]
 
 
+def test_a_license_notice_is_placed_whole_wherever_it_begins(spark):
+    for name in ("MIT", "GPL-3.0 (line)"):
+        notice = licenses.NOTICES[name]
+        n = len(words_of(notice))
+        rows = [(i, " ".join([f"w{j}" for j in range(i)] + [notice, notice, "end of text"])) for i in range(40)]
+        got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {name: notice}).collect()
+        expected = [(i, i + k * n, i + k * n + n - 1, 1.0) for i in range(40) for k in (0, 1)]
+        assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["containment"]) for r in got) == expected
+
+
 def test_nearest_equals_brute_force_on_few_vectors(spark):
     chance = np.random.default_rng(1)
     vectors = [v.tolist() for v in chance.normal(size=(60, 8))] + [[1.0] * 8] * 30 + [None, [0.0] * 8, [float("nan")] * 8]
