@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,31 @@ CONTAINED_PERCENT = 80
 #: Chance to retrieve a template that is there; the rest of the settings follow from it.
 RECALL = 0.9999
 
+_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~ \t\n\x0b\x0c\r"))
+
+#: Names of licenses as short notices state them.
+_SHORT = {
+    "MIT": ("the MIT License", "MIT License", "the MIT/X11 License", "the terms of the MIT License"),
+    "Apache-2.0": ("the Apache License", "the Apache License version 2.0", "the Apache License 2.0", "Apache License 2.0", "the Apache 2.0 License", "the Apache-2.0 License"),
+    "GPL": ("the GNU General Public License", "the GNU GPL", "the GPL"),
+    "GPL-2.0": ("the GNU General Public License version 2", "the GNU General Public License v2", "the GNU GPL v2", "the GNU GPLv2", "the GPLv2", "GPL v2", "GPL-2.0"),
+    "GPL-3.0": ("the GNU General Public License version 3", "the GNU General Public License v3", "the GNU GPL v3", "the GNU GPLv3", "the GPLv3", "GPL v3", "GPL-3.0"),
+    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"),
+    "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL"),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License version 2.0", "the MPL 2.0", "the MPL-2.0"),
+    "BSD": ("the BSD License", "a BSD-style license", "the BSD 3-Clause License", "the BSD 2-Clause License"),
+    "ISC": ("the ISC License",),
+    "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+_SPDX = (
+    "MIT Apache-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only "
+    "LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later MPL-2.0 BSD-2-Clause BSD-3-Clause ISC CC0-1.0 Unlicense"
+).split()
+
 #: Common license notices, as their authors ask to state them.
-NOTICES = {
+_STATED = {
     "MIT (line)": "Released under the MIT License.",
     "Apache-2.0 (line)": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0 (line)": "This work is licensed under the GNU General Public License, version 3.",
@@ -50,9 +74,51 @@ NOTICES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."
     ),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version."
+    ),
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version."
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
 }
 
 
+def _common_notices() -> dict[str, str | tuple[str, ...]]:
+    """Every common license by its line, its header and its full text; a line has several wordings."""
+    notices: dict[str, str | tuple[str, ...]] = {k: (v,) if k.endswith("(line)") else v for k, v in _STATED.items()}
+    for name, titles in _SHORT.items():
+        line = f"{name} (line)"
+        stated = (_STATED[line],) if line in _STATED else ()
+        notices[line] = stated + tuple(
+            f"{verb} under {title}".strip() for title in titles for verb in ("licensed", "released", "distributed", "available", "")
+        )
+    for name in _SPDX:
+        notices[f"{name} (SPDX)"] = (f"SPDX-License-Identifier: {name}",)
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        notices[f"{path.stem} (full text)"] = path.read_text(encoding="utf-8")
+    return notices
+
+
+NOTICES = _common_notices()
+
+
 class _Template(NamedTuple):
     name: str
     shingles: np.ndarray
@@ -70,11 +136,30 @@ def hashes_needed(similarity: float, recall: float = RECALL) -> int:
     return 1 if similarity >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
-def _template(name: str, text: str, percent: int) -> _Template | None:
-    found = np.unique(words.shingles(words.words(pa.array([text]), lower=True), WIDTH)[0])
+def _bare_words(column: pa.Array) -> tuple[words.Words, np.ndarray]:
+    """Words in lower case without punctuation at their ends, and each one's number in its text.
+
+    What is only punctuation, such as the marks of a comment in source code, is no word here but is counted.
+    """
+    every = words.words(column, lower=True)
+    data = every.data
+    if not len(every.hashes):
+        return every, np.zeros(0, np.int64)
+    solid = ~_PUNCTUATION[data]
+    # Curly quotes and dashes have three bytes, E2 80 and one more.
+    solid[(np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)).ravel()] = False
+    inside = np.flatnonzero(solid)
+    before = np.concatenate(([0], np.cumsum(solid)))
+    full = np.flatnonzero(before[every.ends] > before[every.starts])
+    starts, ends = inside[before[every.starts[full]]], inside[before[every.ends[full]] - 1] + 1
+    first = np.searchsorted(full, every.first)
+    number = full - np.repeat(every.first[:-1], np.diff(first))
+    return words.Words(words.spans(data, starts, ends, lower=True), starts, ends, first, data), number
+
+
+def _template(name: str, bare: words.Words, percent: int) -> _Template:
+    found = np.unique(words.shingles(bare, WIDTH)[0])
     size = len(found)
-    if not size:
-        return None
     # Windows of ``blocks`` blocks begin at every block, so one of them holds any occurrence whole.
     step = max(1, size // 4)
     blocks = -(-(size + step - 1) // step)
@@ -157,31 +242,84 @@ def _place(found: np.ndarray, shingles: np.ndarray, need: int, width: int) -> tu
     return places[left], places[right], len(set(inside))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, percent: int = CONTAINED_PERCENT) -> DataFrame:
+def _stated(counted: words.Words, wordings: dict[int, list[tuple[str, str, np.ndarray]]]) -> Iterator[tuple]:
+    """(text, notice, first and last word) of each wording that stands word by word; the longest of those that overlap."""
+    ends = np.flatnonzero(np.isin(counted.hashes, np.array(list(wordings), np.uint64)))
+    found = []
+    for last, same_end in wordings.items():
+        here = ends[counted.hashes[ends] == np.uint64(last)]
+        for name, group, hashes in same_end if len(here) else ():
+            start = here - len(hashes) + 1
+            owner = np.searchsorted(counted.first, here, side="right") - 1
+            start = start[start >= counted.first[owner]]
+            for j, word in enumerate(hashes):
+                start = start[counted.hashes[start + j] == word]
+            found += [(group, int(at), int(at) + len(hashes) - 1, name) for at in start]
+    kept: list[tuple] = []
+    for row in sorted(found, key=lambda r: (r[0], r[1], -r[2])):
+        if not kept or kept[-1][0] != row[0] or row[1] > kept[-1][2]:
+            kept.append(row)
+        elif row[2] - row[1] > kept[-1][2] - kept[-1][1]:
+            kept[-1] = row
+    for _, first, last, name in kept:
+        owner = int(np.searchsorted(counted.first, first, side="right")) - 1
+        yield owner, name, first, last
+
+
+def _best_fits(rows: list[tuple]) -> list[tuple]:
+    """Where two notices differ in a few words and so share most of a place, keep the one of which more is there."""
+    rows = sorted(rows, key=lambda r: (r[0], r[2], r[3]))
+    worse = set()
+    for i, (owner, _, first, last, share) in enumerate(rows):
+        for j in range(i + 1, len(rows)):
+            other, _, begin, end, held = rows[j]
+            if other != owner or begin > last:
+                break
+            if 2 * (min(last, end) - begin + 1) > max(last - first, end - begin) + 1 and share != held:
+                worse.add(i if share < held else j)
+    return [row for i, row in enumerate(rows) if i not in worse]
+
+
+def scan_licenses(
+    docs: DataFrame, notices: Mapping[str, str | tuple[str, ...]] = NOTICES, percent: int = CONTAINED_PERCENT
+) -> DataFrame:
     """List every place in ``docs`` (``doc_id``, ``text``) that holds ``percent`` of a notice's shingles.
 
-    Letter case of A-Z is ignored. Returns ``doc_id``, ``license`` (the notice's
+    Letter case of A-Z and punctuation at the ends of words are ignored. A
+    notice given as a tuple has several wordings, which must stand word by word,
+    since a single word, such as a version, tells such notices apart; where they
+    overlap, the longest counts. So must a notice of fewer than five words. Of
+    notices that share most of a place, the one that fits best counts. Returns ``doc_id``, ``license`` (the notice's
     name), ``first_word`` and ``last_word`` (word positions in the text, from 0)
     and ``containment`` (share of the notice's shingles). One row per place, so
     a repeated notice is listed each time; a text that is null, blank or free
     of notices gives no row. Notices without words are ignored.
     """
-    templates = [t for name, text in notices.items() if (t := _template(name, text, percent))]
+    templates: list[_Template] = []
+    wordings: dict[int, list[tuple[str, str, np.ndarray]]] = {}
+    for name, texts in notices.items():
+        for text in (texts,) if isinstance(texts, str) else texts:
+            bare = _bare_words(pa.array([text]))[0]
+            if isinstance(texts, str) and len(bare.hashes) >= WIDTH:
+                templates.append(_template(name, bare, percent))
+            elif len(bare.hashes):
+                group = name if isinstance(texts, str) else ""
+                wordings.setdefault(int(bare.hashes[-1]), []).append((name, group, bare.hashes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            counted = words.words(batch.column("text"), lower=True)
-            found, text = words.shingles(counted, WIDTH)
-            rows = list(_scan(found, text, templates, percent)) if templates and len(found) else []
-            size = np.diff(counted.first)
+            counted, number = _bare_words(batch.column("text"))
+            rows = [(owner, name, int(number[i]), int(number[j]), 1.0) for owner, name, i, j in _stated(counted, wordings)]
+            found, text = words.shingles(counted, WIDTH) if len(counted.hashes) else (counted.hashes, number)
+            for owner, index, first, last, shared in _scan(found, text, templates, percent) if templates and len(found) else ():
+                begin, end = int(counted.first[owner]), int(counted.first[owner + 1])
+                place = int(number[begin + first]), int(number[min(begin + last + WIDTH, end) - 1])
+                rows.append((owner, templates[index].name, *place, shared / len(templates[index].shingles)))
+            rows = _best_fits(rows)
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
+            owner, *columns = (pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())),
-                    pa.array([templates[r[1]].name for r in rows], pa.string()),
-                    pa.array([r[2] for r in rows], pa.int64()),
-                    pa.array([min(r[3] + WIDTH, int(size[r[0]])) - 1 for r in rows], pa.int64()),
-                    pa.array([r[4] / len(templates[r[1]].shingles) for r in rows], pa.float64()),
-                ],
+                [batch.column("doc_id").take(owner), *columns],
                 names=["doc_id", "license", "first_word", "last_word", "containment"],
             )
 

@@ -139,8 +139,8 @@ def test_license_notices_are_found_in_place(docs):
 
 
 def test_a_license_notice_is_placed_whole_wherever_it_begins(spark):
-    for name in ("MIT", "GPL-3.0 (line)"):
-        notice = licenses.NOTICES[name]
+    line = "This work is licensed under the GNU General Public License, version 3."
+    for name, notice in {"MIT": licenses.NOTICES["MIT"], "GPL-3.0 (line)": line}.items():
         n = len(words_of(notice))
         rows = [(i, " ".join([f"w{j}" for j in range(i)] + [notice, notice, "end of text"])) for i in range(40)]
         got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {name: notice}).collect()
@@ -148,6 +148,24 @@ def test_a_license_notice_is_placed_whole_wherever_it_begins(spark):
         assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["containment"]) for r in got) == expected
 
 
+def test_license_notices_in_other_words_and_places(spark):
+    header = licenses.NOTICES["AGPL"]
+    texts = {
+        "This code is licensed under the MIT license": {"MIT (line)"},
+        "Available under the Mozilla Public License 2.0!": {"MPL-2.0 (line)"},
+        "It is distributed under the GNU General Public License, version 2, by us.": {"GPL-2.0 (line)"},
+        "You may use it under the GNU Lesser General Public License.": {"LGPL (line)"},
+        "// SPDX-License-Identifier: ISC": {"ISC (SPDX)"},
+        " * " + header.replace(" of the ", "\n * of the "): {"AGPL"},
+        "The general public has no license, and MIT is a university.": set(),
+        " ".join(licenses.NOTICES["ISC (full text)"].split()).upper(): {"ISC", "ISC (full text)"},
+    }
+    got = {i: set() for i in range(len(texts))}
+    for row in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        got[row["doc_id"]].add(row["license"])
+    assert list(got.values()) == list(texts.values())
+
+
 def test_nearest_equals_brute_force_on_few_vectors(spark):
     chance = np.random.default_rng(1)
     vectors = [v.tolist() for v in chance.normal(size=(60, 8))] + [[1.0] * 8] * 30 + [None, [0.0] * 8, [float("nan")] * 8]
