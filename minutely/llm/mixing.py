@@ -4,7 +4,8 @@ A classifier learned from labelled documents gives each document a probability
 for every domain, so a document counts towards several domains in part. Rates
 (how often a document is used) are then fitted by projected gradient descent:
 the expected tokens of each domain, summed over all documents, should match the
-targets, and no rate may be negative. Each step is one aggregation. A rate
+targets, and no rate may be negative. Each step is one aggregation over a small
+table, in which documents with nearly the same probabilities are one row. A rate
 follows from a document's probabilities and the short list of steps so far, so
 no state is stored per document.
 """
@@ -34,10 +35,10 @@ STEPS = 50
 NEWTON_STEPS = 15
 RIDGE = 0.3
 TOLERANCE = 1e-3
-#: The fit goes on while a step leaves less than this share of the error.
-GAIN = 0.8
-#: A rate this close to a whole number is taken as that number.
-SNAP = 0.25
+#: The fit has converged when a step leaves more than this share of the error.
+CONVERGED = 0.999
+#: Documents whose probabilities agree in this many decimals are fitted as one.
+DECIMALS = 3
 
 
 class DomainModel(NamedTuple):
@@ -202,6 +203,12 @@ def fit_rates(classified: DataFrame, domains: list[str], targets: Mapping[str, f
     if not n or not any(targets.get(d, 0) > 0 for d in domains):
         return F.lit(1.0)
     expected = lambda rate: [F.coalesce(F.sum(F.col("n_words") * F.get("posterior", F.lit(k)) * rate), F.lit(0.0)) for k in range(n)]
+    words_of = [F.sum(F.col("n_words") * F.get("posterior", F.lit(k))).alias(f"w{k}") for k in range(n)]
+    alike = classified.groupBy(F.transform("posterior", lambda p: F.round(p, DECIMALS)).alias("near")).agg(
+        F.sum("n_words").alias("n_words"), *words_of
+    )
+    mean = F.array(*[F.col(f"w{k}") / F.col("n_words") for k in range(n)])
+    classified = stored(alike.where("n_words > 0").select("n_words", mean.alias("posterior")), "alike-documents")
     have = np.array(classified.agg(*expected(F.lit(1.0))).first(), float)
     share = np.array([float(targets.get(d, 0.0)) for d in domains])
     main = int(share.argmax())
@@ -210,8 +217,7 @@ def fit_rates(classified: DataFrame, domains: list[str], targets: Mapping[str, f
     steps: list[list[float]] = []
     now = have
     error, before = np.abs(now - goal).sum(), np.inf
-    # Once little is gained, what is left are traces of unwanted domains in documents worth keeping.
-    while len(steps) < STEPS and error > TOLERANCE * max(goal.sum(), 1.0) and error < GAIN * before:
+    while len(steps) < STEPS and error > TOLERANCE * max(goal.sum(), 1.0) and error < CONVERGED * before:
         # Probabilities add up to one, so a full step in this scale cannot overshoot.
         steps.append(((now - goal) / scale).tolist())
         now = np.array(classified.agg(*expected(_rate(steps, n))).first(), float)
@@ -221,9 +227,8 @@ def fit_rates(classified: DataFrame, domains: list[str], targets: Mapping[str, f
 
 def copies(rate: Column, key: Column) -> Column:
     """Whole number of uses for a rate; a hash of ``key`` decides about the fraction, so totals are kept on average."""
-    near = F.round(rate)
     chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    return F.when(F.abs(rate - near) <= SNAP, near).otherwise(F.floor(rate + chance)).cast("int")
+    return F.floor(rate + chance).cast("int")
 
 
 def mix(

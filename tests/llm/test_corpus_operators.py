@@ -245,6 +245,17 @@ def test_furniture_alone_is_no_article():
     assert html_text.main_text('<div class="cookie-notice"><p>We use cookies, yes.</p></div><div class="menu">Home</div>') == ""
 
 
+def test_mixing_reaches_the_target_shares(spark):
+    """Half of the words are poor text, so its rate is far below a quarter."""
+    rows = [(i, f"{'calm kind' if i % 2 else 'dull grey'} words here {i} and there.", None, None, i) for i in range(4000)]
+    labels = spark.createDataFrame([(i, "good" if i % 2 else "poor") for i in range(1000)], "doc_id long, domain string")
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), labels, {"good": 0.9, "poor": 0.1}).select("doc_id", "n_words", "copies")
+    used = [0, 0]
+    for doc_id, n_words, copies in mixed.collect():
+        used[doc_id % 2] += n_words * copies
+    assert abs(used[0] / sum(used) - 0.1) < 0.015
+
+
 @pytest.mark.parametrize(
     "links", [[], [(3, 3)], [(2, 1), (1, 2), (3, 1)], [(i, i + 1) for i in range(40)], [(9, 5), (9, 2), (7, 5), (4, 8)]]
 )
