@@ -16,10 +16,10 @@ from minutely.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without any language (no letters); fill in the language where it is missing."""
+    """Give each document the language that its text is written in; drop those without any (no letters)."""
     model = language.fit(docs.where(~jobs.held_out()))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
