@@ -28,9 +28,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id are one document, of which the longest text stays.
+    Documents without an id are compared like all others; a hash of the text
+    stands for the id, in the upper half of the positive numbers, so that a copy
+    with an ordinary id is preferred.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", unnamed))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+    longest = F.max(F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row")))
+    return keyed.join(copies, "_key", "left_anti").groupBy("_key").agg(longest.alias("longest")).select("longest.row.*")
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
