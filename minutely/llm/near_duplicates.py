@@ -1,7 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word-shingle sets.
 
-The join is exact: every pair of documents whose sets reach the threshold is
-linked. It runs in five steps, none of which holds a group of documents whole.
+The groups are exact: every two documents whose sets reach the threshold are in
+one group. ``similar_sets`` lists all such pairs. Grouping runs in five steps,
+none of which holds a group of documents whole.
 
 1. One pass counts shingles in a fixed number of bins, which gives all sets the
    same order from rare to frequent.
@@ -41,6 +42,8 @@ STAR_ROUNDS = 2
 TILE = 2048
 #: Places of sets in tiles that a task handles, on average.
 TASK_ROWS = 16 * TILE
+#: Rows of the features that can have links.
+_NAMED = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
 def shingle_counts(docs: DataFrame, width: int, bins: int = COUNT_BINS) -> np.ndarray:
@@ -249,6 +252,38 @@ def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int) -> Dat
     return signed.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _features_and_tiles(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The features of all documents, and the tiles of different sets that share a shingle of their prefixes."""
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
+    features = stored(_features(docs, width, percent, counts), "shingle-features")
+    distinct = (
+        features.where(_NAMED)
+        .groupBy("d1", "d2", "n_shingles")
+        .agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
+    )
+    tiles = (
+        distinct.select(F.explode("prefix").alias("shingle"), "rep", F.col("n_shingles").alias("size"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("shingle")))
+        .where("members > 1")
+        .drop("members")
+    )
+    return features, stored(tiles, "shingle-tiles")
+
+
+def similar_sets(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Every pair of different shingle sets with a Jaccard similarity of ``percent`` or more.
+
+    Takes the same ``docs`` as ``near_duplicates``, which compares only as many
+    pairs as its groups need. Returns ``a`` and ``b`` with ``a < b``, each pair
+    once; a set goes by its ``representative``. The result grows with the square
+    of a group's different sets.
+    """
+    features, tiles = _features_and_tiles(docs, width, percent)
+    possible = stored(_tile_pairs(tiles.withColumn("group", F.col("rep")), features, percent), "possible-links")
+    found = _similar(possible, docs, width, percent)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -261,22 +296,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links; a null doc_id takes no part and has a null component. Rows that
     share a doc_id count as one document with the links of each.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(shingle_counts(docs, width))
-    features = stored(_features(docs, width, percent, counts), "shingle-features")
+    features, tiles = _features_and_tiles(docs, width, percent)
     same = ["d1", "d2", "n_shingles"]
-    named = features.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = named.groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
-    classes = named.groupBy(*same).agg(F.min("doc_id").alias("rep"))
+    classes = features.where(_NAMED).groupBy(*same).agg(F.min("doc_id").alias("rep"))
 
     by_shingle = Window.partitionBy("shingle")
-    tiles = stored(
-        distinct.select(F.explode("prefix").alias("shingle"), "rep", F.col("n_shingles").alias("size"))
-        .withColumn("members", F.count("*").over(by_shingle))
-        .where("members > 1")
-        .drop("members"),
-        "shingle-tiles",
-    )
     open_tiles, groups = tiles.withColumn("group", F.col("rep")), None
     for number in range(STAR_ROUNDS):
         # Another leader each time, so a set that isn't like one of them meets others of its group.

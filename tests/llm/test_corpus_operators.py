@@ -62,6 +62,12 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_sets_are_all_pairs_of_a_group(spark):
+    rows = [(i, f"{BASE} end{i % 12}", None, None, i) for i in range(14)] + [(14, "Not like them at all.", None, None, 14)]
+    found = near_duplicates.similar_sets(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
