@@ -17,9 +17,11 @@ from minutely.llm import (
     near_duplicates,
     nearest,
     packing,
+    phrases,
     quality,
     resharding,
     token_counts,
+    whole_packing,
 )
 from minutely.sources.tables import table_path
 
@@ -123,3 +125,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack_whole_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents, uncut where they fit, into as few sequences as possible."""
+    pieces = whole_packing.pack_whole(_table(spark, tables, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most firmly."""
+    return phrases.collocations(_table(spark, tables, "documents"))
