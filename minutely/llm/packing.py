@@ -64,7 +64,9 @@ def _pieces(found: words.Words, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     last = found.ends - 1
     two, three = data[np.maximum(last - 1, 0)], data[np.maximum(last - 2, 0)]
     doubtful = (data[last] >= 0x80) & ((two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3)))
-    borders = np.unique(np.concatenate((found.ends[~doubtful], offsets)))
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[found.ends[~doubtful]] = is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
     return borders, np.searchsorted(borders, offsets)
 
 
