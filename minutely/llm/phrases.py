@@ -121,7 +121,7 @@ def _frequencies(docs: DataFrame, min_count: int, bins: int, task_words: int) ->
 
 
 def _suffixes(docs: DataFrame, levels, tasks: int, max_words: int) -> DataFrame:
-    """Suffixes cut to what may be a frequent phrase: ``lang``, ``task``, ``suffix``, ``count``; and all words of a language in task null."""
+    """Suffixes cut to what may be a frequent phrase: ``lang``, ``task``, ``suffix``, ``count``. The empty one counts all words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, bins = levels.value, np.uint64(len(levels.value) - 1)
@@ -154,7 +154,7 @@ def _suffixes(docs: DataFrame, levels, tasks: int, max_words: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(
                 {
                     "lang": pa.array([lang] * (len(first) + 1)),
-                    "task": pa.concat_arrays([pa.array(task[first]), pa.array([None], pa.int64())]),
+                    "task": pa.array(np.append(task[first], 0)),
                     "suffix": pa.concat_arrays([suffix, pa.array([""])]),
                     "count": pa.array(np.append(count, n)),
                 }
@@ -183,34 +183,36 @@ def frequent_prefixes(keys: np.ndarray, weight: np.ndarray, floor: int) -> Itera
 
 def count_phrases(
     docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, bins: int = BINS, task_words: int = TASK_WORDS
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Every phrase of up to ``max_words`` words that occurs ``min_count`` times or more in its language.
 
-    Returns ``lang, phrase, size`` (its words) and ``count``, and a table of
-    the number of words ``n`` by ``lang``.
+    Returns ``lang``, ``phrase``, ``size`` (its words) and ``count``. The empty
+    phrase of each language, of size 0, counts all words.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     levels, n = _frequencies(docs, min_count, bins, task_words)
     tasks = max(1, n // task_words)
-    suffixes = stored(_suffixes(docs, docs.sparkSession.sparkContext.broadcast(levels), tasks, max_words), "suffixes")
+    suffixes = _suffixes(docs, docs.sparkSession.sparkContext.broadcast(levels), tasks, max_words)
 
     def count(rows: pa.Table) -> pa.Table:
-        found = words.words(rows.column("suffix").combine_chunks())
-        size = np.diff(found.first)
-        keys = np.zeros((len(size), max_words), np.uint64)
-        at = np.repeat(np.arange(len(size)), size)
-        keys[at, np.arange(len(at)) - found.first[at]] = found.hashes
-        # Suffixes of one word count the word, all others only phrases of two words and more.
-        phrases, lone = [], size == 1
+        suffix, weight = rows.column("suffix"), rows.column("count").to_numpy()
+        keys, n_words, done = np.zeros((len(suffix), max_words), np.uint64), np.zeros(len(suffix), np.int64), 0
+        for batch in words.slices(rows.select(["suffix"]).to_batches(), "suffix"):
+            found = words.words(batch.column("suffix"))
+            size = np.diff(found.first)
+            at = np.repeat(np.arange(len(size)), size)
+            keys[done + at, np.arange(len(at)) - found.first[at]] = found.hashes
+            n_words[done : done + len(size)] = size
+            done += len(size)
         # What a very frequent pair begins is spread over tasks, so each reports all that it has.
         floor = 1 if rows.column("task")[0].as_py() < 0 else min_count
-        weight = rows.column("count").to_numpy()
-        for part in (np.flatnonzero(lone), np.flatnonzero(~lone)):
+        phrases = [("", 0, int(weight[n_words == 0].sum()))]
+        # Suffixes of one word count the word, all others only phrases of two words and more.
+        for part, least in ((np.flatnonzero(n_words == 1), 1), (np.flatnonzero(n_words > 1), 2)):
             for row, length, total in frequent_prefixes(keys[part], weight[part], floor):
-                if length > 1 or lone[part[row]]:
-                    first = found.first[part[row]]
-                    phrases.append((found.data[found.starts[first] : found.ends[first + length - 1]].tobytes().decode(), length, total))
-        phrase, length, total = zip(*phrases, strict=True) if phrases else ((), (), ())
+                if length >= least:
+                    phrases.append((" ".join(suffix[int(part[row])].as_py().split(" ")[:length]), length, total))
+        phrase, length, total = zip(*phrases, strict=True)
         return pa.table(
             {
                 "lang": pa.array([rows.column("lang")[0].as_py()] * len(phrase), pa.string()),
@@ -220,9 +222,9 @@ def count_phrases(
             }
         )
 
-    parts = suffixes.where("task IS NOT NULL").groupBy("lang", "task").applyInArrow(count, "lang string, phrase string, size int, count long")
-    phrases = parts.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return phrases, suffixes.where("task IS NULL").groupBy("lang").agg(F.sum("count").alias("n"))
+    parts = suffixes.groupBy("lang", "task").applyInArrow(count, "lang string, phrase string, size int, count long")
+    phrases = parts.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
+    return phrases.where((F.col("count") >= min_count) | (F.col("size") == 0))
 
 
 def collocations(docs: DataFrame, top: int = 2000, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, **counting) -> DataFrame:
@@ -239,8 +241,8 @@ def collocations(docs: DataFrame, top: int = 2000, max_words: int = MAX_WORDS, m
     ``score``; ties go to the larger ``a``, then to the smaller phrase in byte
     order. Null and empty texts count as no words.
     """
-    phrases, totals = count_phrases(docs, max_words, min_count, **counting)
-    phrases = stored(phrases, "phrases")
+    phrases = stored(count_phrases(docs, max_words, min_count, **counting), "phrases")
+    totals = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
     longer = phrases.where("size > 1").withColumnRenamed("count", "a")
     cuts = longer.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).withColumn(
         "left", F.expr("substring_index(phrase, ' ', k)")
