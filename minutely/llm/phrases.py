@@ -3,8 +3,8 @@
 Phrases are counted exactly, by sorting suffixes of the texts only as deep as a
 phrase is long:
 
-1. One pass counts words and word pairs in a fixed number of bins. A pair in a
-   bin with too few entries is infrequent for certain, and so is any phrase
+1. One pass counts words, pairs and triples in a fixed number of bins. What is
+   in a bin with too few entries is infrequent for certain, and so is any phrase
    around it.
 2. One pass cuts the suffix behind every word to the phrase that may still be
    frequent, merges equal ones, and routes them by their two leading words. A
@@ -29,11 +29,11 @@ from minutely.llm.storage import stored
 
 MAX_WORDS = 4
 MIN_COUNT = 30
-#: Bins of the first count (16 MB on every executor). More bins leave out more suffixes of larger corpora.
-BINS = 1 << 24
+#: Bins of the first count, of a byte each on every executor. More bins leave out more suffixes of larger corpora.
+BINS = 1 << 25
 _BLOCK = 1 << 16
 #: Words of text for each task that sorts suffixes.
-TASK_WORDS = 1 << 22
+TASK_WORDS = 1 << 20
 #: Unnamed language of documents without one.
 UNKNOWN = "und"
 
@@ -67,9 +67,11 @@ class _Text:
         self.joined[:-1] = breaks[begin[1:]] == breaks[last[:-1]]
         self.hashes = words.spans(self.data, self.starts, self.ends)
 
-    def pairs(self) -> np.ndarray:
-        """Hashes of each word with the next; meaningless where they aren't joined."""
-        return words.mix(self.hashes + words.mix(np.roll(self.hashes, -1)))
+    def grams(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of each word, of it with the next, and with the next two; and whether these lie in one piece."""
+        pair = words.mix(self.hashes + words.mix(np.roll(self.hashes, -1)))
+        triple = words.mix(pair + words.mix(np.roll(self.hashes, -2)))
+        return [(self.hashes, np.ones(len(pair), bool)), (pair, self.joined), (triple, self.joined & np.roll(self.joined, -1))]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Text]]:
@@ -82,22 +84,23 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Text]]:
                 yield name, found
 
 
-def _keyed(lang: str, hashes: np.ndarray) -> np.ndarray:
-    """Hashes that differ between languages."""
+def _bins(lang: str, hashes: np.ndarray, size: int, bins: int) -> np.ndarray:
+    """The bins of a language's words, or of its pairs or triples, which common words would hide in shared bins."""
     name = np.frombuffer(lang.encode() or b"\0", np.uint8)
-    return words.mix(hashes ^ words.spans(name, np.array([0]), np.array([len(name)])))
+    key, few = words.mix(hashes ^ words.spans(name, np.array([0]), np.array([len(name)]))), bins // 8
+    return (key % np.uint64(few) if size == 1 else key % np.uint64(bins - few) + np.uint64(few)).astype(np.int64)
 
 
 def _frequencies(docs: DataFrame, min_count: int, bins: int, task_words: int) -> tuple[np.ndarray, int]:
-    """For each bin of words and word pairs whether it may hold a frequent one, or a very frequent one; and the number of words."""
+    """For each bin whether it may hold a frequent one, or a very frequent one; and the number of words."""
     block = min(bins, _BLOCK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(bins, np.uint32), 0
         for lang, found in _texts(batches):
-            for hashes in (found.hashes, found.pairs()[found.joined]):
-                at, often = np.unique(_keyed(lang, hashes) & np.uint64(bins - 1), return_counts=True)
-                total[at.astype(np.int64)] += often.astype(np.uint32)
+            for size, (hashes, whole) in enumerate(found.grams(), 1):
+                at, often = np.unique(_bins(lang, hashes[whole], size, bins), return_counts=True)
+                total[at] += often.astype(np.uint32)
             n += len(found.hashes)
         parts = total.reshape(-1, block)
         used = np.flatnonzero(parts.any(axis=1))
@@ -124,17 +127,18 @@ def _suffixes(docs: DataFrame, levels, tasks: int, max_words: int) -> DataFrame:
     """Suffixes cut to what may be a frequent phrase: ``lang``, ``task``, ``suffix``, ``count``. The empty one counts all words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, bins = levels.value, np.uint64(len(levels.value) - 1)
         for lang, found in _texts(batches):
-            n = len(found.hashes)
-            own = level[(_keyed(lang, found.hashes) & bins).astype(np.int64)]
-            pair = np.where(found.joined, level[(_keyed(lang, found.pairs()) & bins).astype(np.int64)], _INFREQUENT)
+            n, grams = len(found.hashes), found.grams()
+            own, pair, triple = (
+                np.where(whole, levels.value[_bins(lang, hashes, size, len(levels.value))], _INFREQUENT)
+                for size, (hashes, whole) in enumerate(grams, 1)
+            )
             # Every frequent word counts by itself, and again as the head of a phrase.
             alone, head = np.flatnonzero(own), np.flatnonzero(pair)
-            size, goes_on, total = np.full(len(head), 2), np.ones(len(head), bool), found.pairs()[head]
-            route = total.copy()
+            size, goes_on, route = np.full(len(head), 2), np.ones(len(head), bool), grams[1][0][head]
+            total = route
             for more in range(2, max_words):
-                goes_on = goes_on & (pair[np.minimum(head + more - 1, n - 1)] > _INFREQUENT)
+                goes_on = goes_on & (triple[np.minimum(head + more - 2, n - 1)] > _INFREQUENT)
                 size += goes_on
                 total = np.where(goes_on, words.mix(total + found.hashes[np.minimum(head + more, n - 1)]), total)
             heavy = pair[head] == _HEAVY
