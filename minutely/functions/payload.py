@@ -112,27 +112,30 @@ def parse_events(
     )
 
 
+# What the fixed-schema parser makes of a number with a fraction or an exponent
+# (``7.10`` becomes ``7.1``), of one out of range, and of ``-0``.
+_REWRITTEN_NUMBER = r'^(?:0|-?[0-9]+(?:\.[0-9]+(?:E-?[0-9]+)?|E-?[0-9]+)|"?-?Infinity"?)$'
+# A number outside of strings, and all that stands between it and the one before.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\(?s:.))*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string that holds its literal text."""
+    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+
+
 def scalar_text(field: Column, text: Column, name: str) -> Column:
     """A parsed text field as it was sent, or null when the JSON value was an object or an array.
 
-    The fixed-schema parser renders a nested value as its JSON text. Only text
-    that begins with a bracket can be one, so only those rare rows are parsed
-    again with the value's JSON type kept. The parser also rewrites numbers
-    with a fraction or an exponent (``7.10`` as ``7.1``); theirs is the text
-    behind the field's name.
+    The fixed-schema parser renders a nested value as its JSON text and
+    rewrites some numbers. Only the rare rows that look like either are parsed
+    again, with the value's JSON type kept and numbers as text. That expression
+    is named once, so it is computed for those rows alone.
     """
-    kind = F.schema_of_variant(F.from_json(text, f"`{name}` variant", STRICT_JSON)[name])
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    maybe_nested = field.startswith("{") | field.startswith("[")
-    sent = F.regexp_extract(text, _number_after(name), 1)
-    rewritten = field.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & field.rlike("[.E]") & (sent != "")
-    return F.when(maybe_nested & nested, F.lit(None).cast("string")).when(rewritten, sent).otherwise(field)
-
-
-def _number_after(name: str) -> str:
-    """A pattern for an unquoted number behind a field name, whose characters may be escaped."""
-    letters = [c if c.isascii() else rf"(?:{c}|(?i:\\u{ord(c):04x}))" for c in name]
-    return '"' + "".join(letters) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    doubtful = field.startswith("{") | field.startswith("[") | field.rlike(_REWRITTEN_NUMBER)
+    typed = F.array(F.from_json(quote_numbers(text), f"`{name}` variant", STRICT_JSON)[name])
+    sent = F.transform(typed, lambda v: F.when(~F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), F.try_variant_get(v, "$", "string")))
+    return F.when(doubtful, F.get(sent, F.lit(0))).otherwise(field)
 
 
 def variant_kind(v: Column) -> Column:

@@ -55,6 +55,11 @@ PARSE_CASES = [
     (" \n" + BASE + BASE.replace('"A"', '"Z"'), ("A", "B", 30, "X")),
     ('{"miasto zamieszkania":{"x":1},"imię":"{not nested"}', ("{not nested", None, None, None)),
     ('{"miasto zamieszkania":[1,2],"nazwisko":"[x]"}', (None, "[x]", None, None)),
+    ('{"nazwisko":"7.5","x":{"nazwisko":9.9}}', (None, "7.5", None, None)),
+    ('{"x":{"nazwisko":1.5},"nazwisko":7.10}', (None, "7.10", None, None)),
+    ('{"nazwisko":1.50,"nazwisko":8.20}', (None, "8.20", None, None)),
+    ('{"\\u006eazwisko":7.10}', (None, "7.10", None, None)),
+    ('{"nazwisko":1E400,"imię":-0}', ("-0", "1E400", None, None)),
     ('{"miasto zamieszkania":"{\\"x\\":1}","nazwisko":true}', (None, "true", None, '{"x":1}')),
 ]
 
