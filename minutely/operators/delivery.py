@@ -49,6 +49,12 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     return events.groupBy("digest", "ts").agg(F.first("city").alias("city"), F.first("age").alias("age"))
 
 
+def first_copies(records: DataFrame) -> DataFrame:
+    """One record per distinct (payload, timestamp): ``partition, offset, value`` of its first occurrence, and ``timestamp``."""
+    first = F.min(F.struct("partition", "offset", "value")).alias("first")
+    return records.groupBy(payload_digest().alias("digest"), "timestamp").agg(first).select("first.*", "timestamp")
+
+
 def max_seen_before(records: DataFrame, block: int = DEFAULT_OFFSET_BLOCK) -> DataFrame:
     """Add ``max_seen``: the largest timestamp among earlier offsets of the same partition.
 

@@ -99,7 +99,11 @@ def name_variants(events: DataFrame) -> DataFrame:
     Counting per exact text first shrinks the input to one row per spelling,
     so the Python folding step only sees distinct texts.
     """
-    counts = events.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("records"))
+    return spelling_variants(events.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("records")))
+
+
+def spelling_variants(counts: DataFrame) -> DataFrame:
+    """The variants among city texts, each with its number of ``records``."""
     folded = counts.withColumn("folded", fold_city("city"))
     by_fold = Window.partitionBy("folded")
     ranked = folded.withColumn("texts", F.count(F.lit(1)).over(by_fold)).withColumn(

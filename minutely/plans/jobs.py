@@ -21,17 +21,17 @@ from minutely.functions.messages import decode_stats, encode_stats, event_value
 from minutely.functions.payload import parse_events
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import utc_day
-from minutely.operators import delivery, quality, reports, sketches, traffic
+from minutely.operators import curation, delivery, quality, reports, runs, sketches, traffic
 from minutely.operators.reconcile import reconcile
 from minutely.operators.upsert import changelog_items, latest_per_field
 from minutely.operators.windows import window_stats, window_sums
 from minutely.plans.backfill import backfill_in_slices
-from minutely.schemas import ENVELOPE_SCHEMA, STATS_SCHEMA
-from minutely.session import run_dir, stable_dir, use_utc
+from minutely.schemas import STATS_SCHEMA
+from minutely.session import materialize, run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
 from minutely.sources import tables
 from minutely.sources.synthetic import DEFAULT_START, generate_events
-from minutely.sources.topics import envelopes, stream_location, stream_topic, write_kafka_topic, write_topic
+from minutely.sources.topics import envelopes, read_topic, stream_location, stream_topic, write_kafka_topic, write_topic
 from minutely.streaming import jobs as streams
 from minutely.streaming import table as stats_table
 
@@ -112,7 +112,7 @@ def publish_resident_events(spark: SparkSession, data_dir: str, kafka_servers: s
     records = envelopes(events.withColumn("value", event_value()), "raw_topic", timestamp="ts")
     out = f"{run_dir(spark, 'publish_resident_events')}/raw_topic"
     write_topic(records, out, compression="gzip")
-    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
+    published = read_topic(spark, out)
     if kafka_servers:
         write_kafka_topic(published, kafka_servers, "raw_topic")
     return published.select(
@@ -313,9 +313,42 @@ def archive_parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(events.schema).parquet(out).select(*events.columns)
 
 
+def canonical_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute statistics with all spellings of a city counted under its most frequent one."""
+    return curation.canonical_stats(materialize(window_sums(_events(spark, data_dir), "1 minute")))
+
+
+def residence_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resident's home cities, with the time each one held; respellings are no moves."""
+    located = materialize(_events(spark, data_dir).drop("age").where(F.col("city").isNotNull()))
+    return runs.residence_history(curation.canonical_cities(located, curation.city_counts(located)))
+
+
+def curated_resident_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean event table, and the records without any usable field apart with their original value.
+
+    Redeliveries are removed and fields repaired; each city goes by its most
+    frequent spelling. Both tables lie in the run's folder, as ``events`` and
+    ``parsed/usable=false``; the events are returned.
+    """
+    use_utc(spark)
+    out = run_dir(spark, "curated_resident_events")
+    parsed = curation.repaired_events(delivery.first_copies(tables.raw_messages(spark, data_dir)))
+    split = parsed.withColumn("usable", curation.is_usable()).withColumn("value", F.when(~F.col("usable"), F.col("value")))
+    split.write.partitionBy("usable").parquet(f"{out}/parsed")
+    usable = spark.read.schema(split.schema).parquet(f"{out}/parsed").where("usable").drop("usable", "value")
+    curation.canonical_cities(usable, curation.city_counts(usable)).write.parquet(f"{out}/events")
+    return spark.read.schema(usable.schema).parquet(f"{out}/events")
+
+
 # ---------------------------------------------------------------- changelog reports
 
 
+def repair_lost_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window statistics restored where the aggregating job restarted without its state and counted anew."""
+    return runs.repaired_stats(_decoded_changelog(spark, data_dir))
+
+
 def reject_keyless_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog records the upsert cannot key, with the reason and the value text."""
     use_utc(spark)
@@ -366,6 +399,15 @@ def snapshot_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.duplicate_keys(tables.stats_snapshot(spark, data_dir))
 
 
+def compact_stats_history(spark: SparkSession, data_dir: str, keep_hours: int = 24) -> DataFrame:
+    """Write the stored collection with its old per-minute documents merged into hours; both service answers stay the same."""
+    use_utc(spark)
+    out = run_dir(spark, "compact_stats_history")
+    compacted = snap.compact(tables.stats_snapshot(spark, data_dir), keep_hours)
+    compacted.write.parquet(out)
+    return spark.read.schema(compacted.schema).parquet(out)
+
+
 def average_age_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average-age answer over every stored document as stored."""
     use_utc(spark)
@@ -488,6 +530,35 @@ def synthetic_event_generation(
     return generate_events(spark, tables.name_pools(spark, data_dir), n, seed, start)
 
 
+def produce_resident_events(
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = None,
+    seed: int = 42,
+    partitions: int = 6,
+    kafka_servers: str | None = None,
+) -> DataFrame:
+    """Make fake resident events and publish them to the raw topic, as the producer does.
+
+    Events are dealt to the topic's partitions in turn, so offsets rise with
+    time without any sorting. The topic is a folder; with ``kafka_servers`` the
+    events go to that Kafka cluster as well. Returns the published records.
+    """
+    events = synthetic_event_generation(spark, data_dir, n, seed)
+    placed = events.select(
+        event_value().alias("value"),
+        F.col("ts").alias("timestamp"),
+        F.pmod("event_id", F.lit(partitions)).alias("partition"),
+        F.floor(F.col("event_id") / partitions).alias("offset"),
+    )
+    out = f"{run_dir(spark, 'produce_resident_events')}/raw_topic"
+    write_topic(envelopes(placed, "raw_topic"), out, compression="gzip")
+    published = read_topic(spark, out)
+    if kafka_servers:
+        write_kafka_topic(published, kafka_servers, "raw_topic")
+    return published.select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
 def backfill_window_stats_in_slices(
     spark: SparkSession,
     data_dir: str,
@@ -525,9 +596,25 @@ def resident_window_stream(spark: SparkSession, data_dir: str, console_rows: int
     return latest_published(spark, f"{out}/changelog")
 
 
+def publish_changelog_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Run the window stream and return the changelog topic that it publishes.
+
+    With the ``work_dir`` of an earlier run it goes on after the last record
+    which that run read; later updates of a group get higher offsets.
+    """
+    out = work_dir or run_dir(spark, "publish_changelog_topic")
+    q = streams.start_window_job(
+        _raw_stream(spark, data_dir), f"{out}/checkpoint", changelog_dir=f"{out}/changelog", kafka_servers=kafka_servers
+    )
+    streams.run(q)
+    return read_topic(spark, f"{out}/changelog").select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
 def latest_published(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The last published value of each (window start, city) in a changelog topic folder."""
-    decoded = decode_stats(spark.read.schema(ENVELOPE_SCHEMA).parquet(changelog_dir))
+    decoded = decode_stats(read_topic(spark, changelog_dir))
     items = decoded.select(*STATS_KEYS, *STATS_FIELDS, "offset")
     return items.groupBy(*STATS_KEYS).agg(
         *[F.max_by(c, "offset").alias(c) for c in STATS_FIELDS]
@@ -545,7 +632,7 @@ def print_window_updates(spark: SparkSession, data_dir: str, rows: int = 20) ->
         _raw_stream(spark, data_dir), f"{out}/checkpoint", changelog_dir=f"{out}/changelog", console_rows=rows
     )
     streams.run(q)
-    log = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{out}/changelog")
+    log = read_topic(spark, f"{out}/changelog")
     return log.select(streams.published_batch().alias("batch_id"), F.col("key").cast("string").alias("key"), decode_utf8("value").alias("value"))
 
 

@@ -31,6 +31,15 @@ def _pool(pools: DataFrame, name: str, column: str) -> DataFrame:
     return F.broadcast(one.withColumnRenamed("position", f"{column}_pos"))
 
 
+def check_pools(pools: DataFrame, size: int) -> None:
+    """Raise an error if a pool lacks a position, since events drawn from there would be lost."""
+    positions = F.size(F.collect_set(F.when(F.col("position").between(0, size - 1) & F.col("value").isNotNull(), F.col("position"))))
+    held = {row["pool"]: row["positions"] for row in pools.groupBy("pool").agg(positions.alias("positions")).collect()}
+    short = [name for name in (FIRST_NAME_POOL, LAST_NAME_POOL, CITY_POOL) if held.get(name, 0) < size]
+    if short:
+        raise ValueError(f"each value pool needs positions 0 to {size - 1}; incomplete: {', '.join(short)}")
+
+
 def generate_events(
     spark: SparkSession,
     pools: DataFrame,
@@ -53,6 +62,7 @@ def generate_events(
     block of events plus a prefix over block totals, so no task holds more
     than one block.
     """
+    check_pools(pools, pool_size)
     ids = spark.range(0, n).withColumnRenamed("id", "event_id")
     drawn = ids.select(
         "event_id",

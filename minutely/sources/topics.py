@@ -18,8 +18,8 @@ ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE_SCHEMA.fields)
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet topic (a file or a folder of files) as a batch of envelopes."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    """Read a Parquet topic (a file, or a folder of files and folders) as a batch of envelopes."""
+    return spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def stream_topic(
@@ -32,7 +32,7 @@ def stream_topic(
     """Read a folder of Parquet topic files as a stream, from the first file.
 
     ``file_glob`` picks the topic's files when the folder holds other tables
-    too. ``max_files_per_trigger`` splits the backlog into micro-batches.
+    too; without it, files in subfolders belong to the topic as well. ``max_files_per_trigger`` splits the backlog into micro-batches.
     ``min_partitions`` spreads each micro-batch over that many tasks, hashed
     on (partition, offset); leave it unset when the files already split into
     enough tasks.
@@ -40,6 +40,8 @@ def stream_topic(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)

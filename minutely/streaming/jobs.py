@@ -4,10 +4,9 @@ Every job reads a topic stream, keeps its state in Spark's state store and
 checkpoints offsets, watermark and state under the folder it is given, so a
 restarted job continues where it stopped. Tables written from
 ``foreachBatch`` replace the folder of the batch they write, so a micro-batch
-replayed after a failure leaves the same result. The changelog topic is
-appended to, as a Kafka topic would be: a replayed micro-batch may publish
-its updates twice, which its consumers (upserts keyed by window and city)
-absorb.
+replayed after a failure leaves the same result. So does the changelog topic
+folder. In a Kafka topic a replayed micro-batch may publish its updates twice,
+which its consumers (upserts keyed by window and city) absorb.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from minutely.functions.messages import decode_stats, encode_stats
 from minutely.functions.payload import has_known_field, is_object, parse_events, parse_once, payload_keys
 from minutely.functions.text import decode_utf8
+from minutely.functions.times import floor_time
 from minutely.operators import reports
-from minutely.operators.delivery import payload_digest
+from minutely.operators.delivery import first_copies
 from minutely.operators.upsert import changelog_items, latest_per_field, reject_reason
 from minutely.operators.traffic import with_row
 from minutely.operators.windows import window_stats
@@ -124,7 +124,8 @@ def start_window_job(
     """The main window job: publish every touched group's current value.
 
     One aggregation feeds all sinks: each micro-batch's updates are persisted
-    once, appended to the changelog topic folder, published to the changelog
+    once, written to the changelog topic folder (a subfolder for each
+    micro-batch, replaced if it is published again), published to the changelog
     topic of ``kafka_servers``, printed to the console as
     key and JSON text (``console_rows`` rows, truncated) and passed to
     ``on_batch``.
@@ -135,7 +136,7 @@ def start_window_job(
         batch.persist()
         try:
             if changelog_dir:
-                changelog_records(batch, batch_id).write.mode("append").parquet(changelog_dir)
+                changelog_records(batch, batch_id).write.mode("overwrite").parquet(f"{changelog_dir}/{batch_id:012d}")
             if kafka_servers:
                 write_kafka_topic(changelog_records(batch, batch_id), kafka_servers, CHANGELOG_TOPIC)
             if console_rows:
@@ -223,21 +224,16 @@ def start_dedup(topic_stream: DataFrame, table_dir: str, checkpoint: str, trigge
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _first_copies(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        first_copies(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     writer = topic_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
 
 
-def _first_copies(records: DataFrame) -> DataFrame:
-    first = F.min(F.struct("partition", "offset", "value")).alias("first")
-    return records.groupBy(payload_digest().alias("digest"), "timestamp").agg(first).select("first.*", "timestamp")
-
-
 def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The kept records: one per distinct (value, timestamp), from its first occurrence."""
     schema = "partition int, offset bigint, value binary, timestamp timestamp"
-    return _first_copies(spark.read.schema(schema).parquet(table_dir))
+    return first_copies(spark.read.schema(schema).parquet(table_dir))
 
 
 def with_quarantine_reason(records: DataFrame, value: str = "value") -> DataFrame:
@@ -278,6 +274,44 @@ def start_quarantine(
     return trigger.apply(writer).start()
 
 
+def start_drop_report(
+    topic_stream: DataFrame,
+    report_dir: str,
+    checkpoint: str,
+    batch_seconds: int,
+    delay_seconds: int = 120,
+    window_seconds: int = 60,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Write down the records that the window job drops as late, with the watermark that drops them.
+
+    A micro-batch is judged by the watermark that the ones before it left: the
+    largest timestamp in them, less the delay, in whole milliseconds. Records
+    go to ``report_dir/dropped``; ``report_dir/latest`` keeps each micro-batch's
+    largest timestamp, so the report goes on after a restart. ``batch_seconds``
+    is the length of the time slots that micro-batches are made of.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.agg(F.max("timestamp").alias("latest")).write.mode("overwrite").parquet(f"{report_dir}/latest/batch_id={batch_id}")
+        latest = spark.read.schema("latest timestamp, batch_id bigint").parquet(f"{report_dir}/latest")
+        seen = latest.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))).alias("before"),
+            F.max(F.when(F.col("batch_id") == batch_id, F.col("latest"))).alias("now"),
+        )
+        watermark = F.timestamp_millis(F.unix_millis("before") - F.lit(delay_seconds * 1000))
+        horizon = seen.select(watermark.alias("watermark"), floor_time("now", batch_seconds).alias("batch_start"))
+        window_start = floor_time("timestamp", window_seconds)
+        judged = with_row(batch.select("partition", "offset", "timestamp", window_start.alias("window_start")), horizon)
+        closed = F.unix_micros("window_start") + F.lit(window_seconds * 1_000_000) <= F.unix_micros("watermark")
+        dropped = judged.where(closed).select("partition", "offset", "timestamp", "window_start", "batch_start", "watermark")
+        dropped.write.mode("overwrite").parquet(f"{report_dir}/dropped/batch_id={batch_id}")
+
+    writer = topic_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return trigger.apply(writer).start()
+
+
 def start_live_top_cities(
     topic_stream: DataFrame,
     answers_dir: str,
