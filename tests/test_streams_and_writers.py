@@ -14,6 +14,7 @@ from minutely.plans import jobs
 from minutely.plans.backfill import read_slices
 from minutely.session import run_dir
 from minutely.sources import tables
+from minutely.sources.topics import read_topic
 from tests import model as M
 from tests.compare import assert_keyed_equal, assert_rows_equal, rows_of
 
@@ -244,7 +245,7 @@ def test_restarted_window_job_drops_only_late_records(spark, data_root):
     full = {(r[0], r[1]): r[3] for r in rows_of(jobs.window_city_stats(spark, f"{data_root}/sf0.01"))}
     assert all(r[3] <= full[r[0], r[1]] for r in got)
     assert 0.9 * sum(full.values()) < sum(r[3] for r in got) < sum(full.values())
-    log = spark.read.parquet(f"{folder}/changelog")
+    log = read_topic(spark, f"{folder}/changelog")
     assert log.count() == log.select("partition", "offset").distinct().count()
 
 
