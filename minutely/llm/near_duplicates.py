@@ -15,7 +15,8 @@ none of which holds a group of documents whole.
    first with the tile leader that it shares most shingles with, in a few rounds
    with other leaders; this joins groups of copies through few links.
 4. Sets of a tile that are still in different groups are compared as well, each
-   with those in its band of sizes.
+   with those in its band of sizes: first no more pairs than can join all groups
+   that may belong together, then every pair that is still between two groups.
 5. A comparison first bounds the overlap from above by the bits in which the
    bitmaps differ, and only pairs that pass it intersect their sorted sets.
 """
@@ -38,6 +39,8 @@ COUNT_BINS = 1 << 18
 _BLOCK = 1 << 12
 #: Times that every set is compared with a leader of its tiles before all pairs that are left.
 STAR_ROUNDS = 2
+#: Times that the groups of a tile are joined through few pairs before all pairs that are left.
+JOIN_ROUNDS = 2
 #: Sets of a tile that are compared in one task; larger tiles are cut.
 TILE = 2048
 #: Places of sets in tiles that a task handles, on average.
@@ -183,8 +186,12 @@ def _open_tiles(tiles: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.select("shingle"), "shingle", "left_semi")
 
 
-def _compare_tile(size: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set of a tile, sorted by size, the later sets of other groups that may be similar to it."""
+def _compare_tile(
+    size: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set of a tile, sorted by size, the later sets of other groups that may be similar to it.
+
+    Also yields which share of both differs at least.    """
     length = np.array([len(x) for x in bits])
     for width in np.unique(length):
         # Similar sets have bitmaps of one length or of twice that, which fold to the shorter one.
@@ -198,12 +205,39 @@ def _compare_tile(size: np.ndarray, group: np.ndarray, bits: list[bytes], percen
             total = size[i] + size[near[later]]
             differ = np.bitwise_count(table[later] ^ table[row]).sum(axis=1, dtype=np.int64)
             fits = ((total - differ) // 2 >= -(-percent * total // (100 + percent))) & (group[near[later]] != group[i])
-            yield i, near[later][fits]
+            yield i, near[later][fits], differ[fits] / total[fits]
+
 
+def _joining(
+    tile: np.ndarray, size: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int, attempt: int
+) -> Iterator[tuple[int, int]]:
+    """Pairs of a tile that would join all of its groups that may belong together: fewer than it has groups.
 
-def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    Each is taken as similar, so its groups become one in ``group``. The first
+    attempt names the pair of two groups that looks most alike, later ones
+    take chance pairs, since some turn out not to be similar.
+    """
+    found = [(np.full(len(others), i), others, apart) for i, others, apart in _compare_tile(size[tile], group[tile], bits, percent)]
+    if not found:
+        return
+    a, b, apart = (np.concatenate(column) for column in zip(*found, strict=True))
+    a, b = tile[a], tile[b]
+    if attempt:
+        apart = words.mix((a * len(size) + b + attempt * len(size) ** 2).astype(np.uint64))
+    order = np.argsort(apart, kind="stable")
+    both = np.sort(np.stack((group[a], group[b]), axis=1)[order], axis=1)
+    first = np.sort(np.unique(both, axis=0, return_index=True)[1])
+    for i, j in zip(a[order[first]], b[order[first]], strict=True):
+        if group[i] != group[j]:
+            yield i, j
+            group[group == group[j]] = group[i]
+
+
+def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int, attempt: int | None = None) -> DataFrame:
     """Pairs of different groups that share a tile and whose bitmaps allow the similarity.
 
+    With the number of an ``attempt``, each task names only as many as can join its groups.
+
     Tiles are compared inside tasks, so only possible pairs leave them. Tiles
     with the same smallest member (by hash) mostly hold the same sets, so they go
     to one task, which reads each set's bitmap once and names a pair once. Their
@@ -217,13 +251,18 @@ def _tile_pairs(open_tiles: DataFrame, features: DataFrame, percent: int) -> Dat
         shared = rows.column("tiles").combine_chunks()
         row = np.repeat(np.arange(rows.num_rows), np.diff(shared.offsets.to_numpy()))
         key = np.stack([shared.flatten().field(c).to_numpy() for c in ("second", "first", "shingle")])
+        group = group.copy()
         order = np.lexsort((row, size[row], *key))
         cuts = np.flatnonzero((np.diff(key[:, order], axis=1) != 0).any(axis=0)) + 1
         found: set[tuple[int, int]] = set()
         for members in {tile.tobytes() for tile in np.split(row[order], cuts)}:
             tile = np.frombuffer(members, row.dtype)
-            for i, others in _compare_tile(size[tile], group[tile], [bits[j] for j in tile], percent):
-                found.update((int(rep[tile[i]]), int(x)) for x in rep[tile[others]])
+            own = [bits[j] for j in tile]
+            if attempt is None:
+                for i, others, _ in _compare_tile(size[tile], group[tile], own, percent):
+                    found.update((int(rep[tile[i]]), int(x)) for x in rep[tile[others]])
+            else:
+                found.update((int(rep[i]), int(rep[j])) for i, j in _joining(tile, size, group, own, percent, attempt))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     tiles = stored(
@@ -316,9 +355,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         found = _similar(stored(_possible(star, features, percent), "possible-links"), docs, width, percent)
         groups = components(found if groups is None else found.union(groups))
         open_tiles = stored(_open_tiles(tiles, groups), "open-tiles")
-    rest = stored(_tile_pairs(open_tiles, features, percent), "possible-links")
-    more = _similar(rest, docs, width, percent)
-    final = components(more.union(groups)).withColumnRenamed("vertex", "rep")
+    # Last, without the number of an attempt, all pairs that are left.
+    for attempt in (*range(JOIN_ROUNDS), None):
+        possible = stored(_tile_pairs(open_tiles, features, percent, attempt), "possible-links")
+        if possible.isEmpty():
+            break
+        groups = components(_similar(possible, docs, width, percent).union(groups))
+        if attempt is not None:
+            open_tiles = stored(_open_tiles(tiles, groups), "open-tiles")
+    final = groups.withColumnRenamed("vertex", "rep")
     members = classes.join(final, "rep", "left").select(*same, "rep", F.coalesce("component", "rep").alias("component"))
     return features.select("doc_id", *same).join(members, same, "left").select(
         "doc_id",

@@ -6,6 +6,7 @@ The rows hold nulls, empty and blank texts, repeated rows, ties and odd white sp
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -68,6 +69,29 @@ def test_similar_sets_are_all_pairs_of_a_group(spark):
     assert sorted(map(tuple, found)) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    """Most pairs of the copies are near the threshold, on both sides of it."""
+    chance, texts = random.Random(3), []
+    for _ in range(400):
+        w = [f"w{i}" for i in range(300)]
+        for _ in range(chance.randint(1, 6)):
+            w[chance.randrange(300)] = f"x{chance.randrange(10**6)}"
+        texts.append(w)
+    sets = [{tuple(w[i : i + 5]) for i in range(296)} for w in texts]
+    group = list(range(400))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(x & sets[j]) >= 80 * len(x | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    compared, exact = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *args: compared.append(pairs.count()) or exact(pairs, *args))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
