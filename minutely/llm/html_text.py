@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas and passes them to the
 elements around it, less at each level. An element's points are discounted by
-the share of its text that lies in links. The best element is the article; its
-neighbours are kept if they score like it.
+the share of its text that lies in links. The best element belongs to the
+article. If the page marks its article as such, all of that is kept; else the
+best element is, with the neighbours that score like it.
 """
 
 from __future__ import annotations
@@ -204,6 +205,16 @@ def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_E
         max(wrappers, key=lambda w: w[:2])[2].named = ""
 
 
+def _marked_article(element: _Element) -> _Element | None:
+    """The outermost ``article`` around an element, or else its ``main`` part, if the page has one there."""
+    articles, marked, node = [], [], element
+    while node:
+        if node.article:
+            (articles if node.tag == "article" else marked).append(node)
+        node = node.parent
+    return (articles or marked or [None])[-1]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line; '' if there is none."""
     blocks = _without_furniture(_blocks(html))
@@ -224,13 +235,14 @@ def main_text(html: str) -> str:
         return ""
     value = lambda e: e.score * (1 - e.linked / max(e.chars, 1))
     best = max(scored.values(), key=value)
-    enough = value(best) / 5
+    best = _marked_article(best) or best
+    marked, enough = best.article, value(best) / 5
     kept = []
     for element, text, linked in blocks:
         node, below = element, element
         while node and node is not best and node is not best.parent:
             node, below = node.parent, node
-        beside = node is not None and node is best.parent and node is not best
+        beside = node is not None and node is best.parent and node is not best and not marked
         paragraph = below.tag in ("p", "h1", "h2") and linked * 4 < len(text)
         if node is best or beside and (value(below) >= enough or paragraph):
             kept.append(text)

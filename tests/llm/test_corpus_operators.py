@@ -271,6 +271,17 @@ def test_sections_of_an_article_are_kept_whatever_their_id():
     assert html_text.main_text(page) == "One, two.\nSearch\nThree, four."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", 'div role="main"'])
+def test_all_of_a_marked_article_is_kept(tag):
+    """Sections of any length, and a title, an introduction and headings in containers of their own."""
+    long = "Words, and more words, in a long paragraph. " * 9
+    parts = ["<div><h1>Title</h1></div>", "<div><p>In short.</p></div>", *[f"<section><p>{i} {long}</p></section>" for i in range(3)]]
+    parts += ["<h3>Last</h3>", "<section><h2>End</h2><p>That is all.</p></section>", '<div class="share"><p>Share, now.</p></div>']
+    page = f"<body><div><p>Not, this.</p></div><{tag}>{''.join(parts)}</{tag.split()[0]}><div><p>Nor, that.</p></div></body>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines == ["Title", "In short.", *[f"{i} {long.strip()}" for i in range(3)], "Last", "End", "That is all."]
+
+
 def test_furniture_alone_is_no_article():
     assert html_text.main_text('<div class="cookie-notice"><p>We use cookies, yes.</p></div><div class="menu">Home</div>') == ""
 
