@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from minutely.llm.storage import stored
 
 BLOCKS_PER_SHARD = 1024
+# Columns that exist only while shards are filled.
+_BLOCK, _FIRST_SLOT = "_resharding_block", "_resharding_first_slot"
 
 
 def text_bytes(text: Column) -> Column:
@@ -97,7 +99,8 @@ def reshard(docs: DataFrame, old_shard: Column, old: int, new: int, blocks: int
     the Spark driver. Returns the columns of ``docs`` with ``size`` (UTF-8 bytes
     plus 1), ``old_shard``, ``shard`` and ``slot`` (the row's place in its
     shard, from 0 without gaps), read from the written files for changed shards. Columns of
-    ``docs`` with these names are replaced. Shards stay within about one block
+    ``docs`` with these names are replaced. Repeated rows, and rows without an id or
+    a text, are placed each; no documents give no rows. Shards stay within about one block
     of each other; a single document larger than a share cannot be split.
     """
     spark = docs.sparkSession
@@ -105,25 +108,25 @@ def reshard(docs: DataFrame, old_shard: Column, old: int, new: int, blocks: int
         {
             "size": text_bytes(F.col("text")),
             "old_shard": old_shard.cast("int"),
-            "block": F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"),
+            _BLOCK: F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"),
         }
     )
-    rows = cut.groupBy("old_shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    place = assign_blocks({(r["old_shard"], r["block"]): r["size"] for r in rows}, old, new)
+    rows = cut.groupBy("old_shard", _BLOCK).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    place = assign_blocks({(r["old_shard"], r[_BLOCK]): r["size"] for r in rows}, old, new)
     filled = [0] * new
     moves = []
-    for r in sorted(rows, key=lambda r: (r["old_shard"], r["block"])):
-        shard = place[r["old_shard"], r["block"]]
-        moves.append((r["old_shard"], r["block"], shard, filled[shard]))
+    for r in sorted(rows, key=lambda r: (r["old_shard"], r[_BLOCK])):
+        shard = place[r["old_shard"], r[_BLOCK]]
+        moves.append((r["old_shard"], r[_BLOCK], shard, filled[shard]))
         filled[shard] += r["n"]
     changed = {s for i, _, j, _ in moves if i != j for s in (i, j)}
-    plan = spark.createDataFrame(moves, "old_shard int, block int, shard int, first_slot long")
-    order = Window.partitionBy("old_shard", "block").orderBy("doc_id", F.xxhash64("text"))
+    plan = spark.createDataFrame(moves, f"old_shard int, {_BLOCK} int, shard int, {_FIRST_SLOT} long")
+    order = Window.partitionBy("old_shard", _BLOCK).orderBy("doc_id", F.xxhash64("text"))
     placed = (
         cut.drop("shard", "slot")
-        .join(F.broadcast(plan), ["old_shard", "block"])
-        .withColumn("slot", F.col("first_slot") + F.row_number().over(order) - 1)
-        .drop("block", "first_slot")
+        .join(F.broadcast(plan), ["old_shard", _BLOCK])
+        .withColumn("slot", F.col(_FIRST_SLOT) + F.row_number().over(order) - 1)
+        .drop(_BLOCK, _FIRST_SLOT)
     )
     written = stored(placed.where(F.col("shard").isin(sorted(changed))), "shards", ("shard",))
     if len(changed) == new:

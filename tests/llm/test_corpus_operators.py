@@ -126,6 +126,18 @@ def test_resharding_is_even_and_gapless(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_resharding_keeps_other_columns_and_makes_equal_shards(spark):
+    rows = [(i, "x" * (i * 37 % 200), i, -i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block int, first_slot long")
+    placed = resharding.reshard(docs, F.col("doc_id").cast("int") % 3 % 2, 2, 4).collect()
+    assert sorted((r["doc_id"], r["text"], r["block"], r["first_slot"]) for r in placed) == rows
+    held = Counter()
+    for r in placed:
+        held[r["shard"]] += r["size"]
+    assert len(held) == 4 and max(held.values()) - min(held.values()) < 0.01 * sum(held.values())
+    assert resharding.reshard(docs.limit(0), F.lit(0), 2, 4).count() == 0
+
+
 def test_flow_moves_the_fewest_bytes():
     flow = resharding.min_cost_flow([10, 2, 3], [5, 5, 5], [[0, 1, 1], [1, 0, 1], [1, 1, 0]])
     assert [sum(row) for row in flow] == [10, 2, 3] and [sum(column) for column in zip(*flow, strict=True)] == [5, 5, 5]
