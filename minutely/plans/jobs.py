@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from minutely.functions.messages import decode_stats, encode_stats, event_value
 from minutely.functions.payload import parse_events
 from minutely.functions.text import decode_utf8
 from minutely.functions.times import utc_day
-from minutely.operators import curation, delivery, quality, reports, runs, sketches, traffic
+from minutely.operators import answers, curation, delivery, privacy, quality, reports, runs, sketches, traffic
 from minutely.operators.reconcile import reconcile
 from minutely.operators.upsert import changelog_items, latest_per_field
 from minutely.operators.windows import window_stats, window_sums
 from minutely.plans.backfill import backfill_in_slices
+from minutely.plans.erasure import erase
 from minutely.schemas import STATS_SCHEMA
 from minutely.session import materialize, run_dir, stable_dir, use_utc
 from minutely.sources import snapshot as snap
@@ -313,6 +315,32 @@ def archive_parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(events.schema).parquet(out).select(*events.columns)
 
 
+def erase_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every raw message by day, then erase residents who asked for it; return the archive read back.
+
+    The requests name one resident for each position of the name pools: its
+    first name and its last name. Any spelling of these names is erased.
+    """
+    events = _events(spark, data_dir).withColumn("day", utc_day("ts"))
+    out = run_dir(spark, "erase_residents")
+    events.write.partitionBy("day").parquet(out)
+    pools = tables.name_pools(spark, data_dir)
+    first, last = (
+        pools.where(F.col("pool") == name).select("position", F.col("value").alias(name)) for name in privacy.NAMES
+    )
+    erase(spark, out, events.schema, first.join(last, "position"))
+    return spark.read.schema(events.schema).parquet(out).select(*events.columns)
+
+
+def deidentified_events(spark: SparkSession, data_dir: str, secret: str | None = None, k: int = 10) -> DataFrame:
+    """The event history for analysts: residents as codes, and no age band and city that fewer than ``k`` share.
+
+    Codes stay the same from run to run with the same ``secret``. Without one,
+    each run draws its own, so its codes can't be matched with another run's.
+    """
+    return privacy.deidentify(_events(spark, data_dir), secret or secrets.token_hex(32), k)
+
+
 def canonical_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute statistics with all spellings of a city counted under its most frequent one."""
     return curation.canonical_stats(materialize(window_sums(_events(spark, data_dir), "1 minute")))
@@ -356,6 +384,11 @@ def reject_keyless_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.rejected(rows)
 
 
+def service_answer_history(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Both service answers, average age and largest cities, at the end of each hour in which updates were published."""
+    return answers.answer_history(materialize(_decoded_changelog(spark, data_dir)), k)
+
+
 def changelog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per changelog key: versions, publish span and final values."""
     return delivery.version_history(_decoded_changelog(spark, data_dir))
@@ -651,6 +684,20 @@ def changelog_upsert_receiver(spark: SparkSession, data_dir: str, work_dir: str
     return stats_table.read_table(spark, table_dir)
 
 
+def run_stats_chain(topic: DataFrame, out: str, published_at: dt.datetime | None = None) -> None:
+    """Run the window job and the receiver over what is new in a topic stream, then stop.
+
+    Under ``out`` lie the ``changelog`` topic, the keyed ``table``, its
+    ``rejects`` and both streams' ``checkpoints``; the next run goes on from them.
+    """
+    window_q = streams.start_window_job(
+        topic, f"{out}/checkpoints/window", changelog_dir=f"{out}/changelog", published_at=published_at
+    )
+    streams.run(window_q)
+    changelog = _topic_stream(topic.sparkSession, f"{out}/changelog")
+    streams.run(streams.start_receiver(changelog, f"{out}/table", f"{out}/rejects", f"{out}/checkpoints/receiver"))
+
+
 def resident_stats_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic to changelog to keyed table to both answers, as two checkpointed streams.
 
@@ -658,15 +705,8 @@ def resident_stats_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     returned.
     """
     out = run_dir(spark, "resident_stats_end_to_end")
-    window_q = streams.start_window_job(
-        _raw_stream(spark, data_dir), f"{out}/checkpoints/window", changelog_dir=f"{out}/changelog"
-    )
-    streams.run(window_q)
-    changelog = _topic_stream(spark, f"{out}/changelog")
-    table_dir = f"{out}/table"
-    receiver_q = streams.start_receiver(changelog, table_dir, f"{out}/rejects", f"{out}/checkpoints/receiver")
-    streams.run(receiver_q)
-    stats_table.read_table(spark, table_dir).write.mode("overwrite").parquet(f"{out}/resolved")
+    run_stats_chain(_raw_stream(spark, data_dir), out)
+    stats_table.read_table(spark, f"{out}/table").write.mode("overwrite").parquet(f"{out}/resolved")
     table = spark.read.schema(STATS_SCHEMA).parquet(f"{out}/resolved")
     reports.weighted_mean(table).write.mode("overwrite").parquet(f"{out}/answers/average_age")
     reports.top_keys(table).write.mode("overwrite").parquet(f"{out}/answers/top_cities")

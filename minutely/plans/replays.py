@@ -7,7 +7,8 @@ stream behaves over restarts, with late records, and from batch to batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from minutely.functions.messages import decode_stats
 from minutely.functions.times import floor_time
 from minutely.operators.delivery import max_seen_before
-from minutely.plans.jobs import latest_published
+from minutely.plans.jobs import latest_published, run_stats_chain
 from minutely.session import run_dir, use_utc
 from minutely.sources import tables
 from minutely.sources.topics import ENVELOPE_COLUMNS, read_topic, stream_topic
 from minutely.streaming import jobs as streams
+from minutely.streaming.table import STATS_KEYS, read_table
 
 
 def run_pieces(spark: SparkSession, records: DataFrame, out: str, pieces: int) -> None:
@@ -64,6 +66,15 @@ def update_changelog_batches(spark: SparkSession, data_dir: str, pieces: int = 4
     )
 
 
+def topic_by_slot(spark: SparkSession, records: DataFrame, out: str) -> Iterator[int]:
+    """Add ``records`` to the folder ``out/topic`` slot by slot, giving the number of each ``slot`` once it is there."""
+    records.select(*ENVELOPE_COLUMNS, "slot").write.partitionBy("slot").parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged")
+    for (number,) in staged.select("slot").distinct().orderBy("slot").collect():
+        staged.where(F.col("slot") == number).select(*ENVELOPE_COLUMNS).write.parquet(f"{out}/topic/{number}")
+        yield number
+
+
 def replay_by_arrival(
     spark: SparkSession, records: DataFrame, out: str, slot_seconds: int, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
@@ -75,11 +86,7 @@ def replay_by_arrival(
     """
     seen = max_seen_before(records)
     slot = F.unix_seconds(floor_time(F.greatest("timestamp", "max_seen"), slot_seconds))
-    staged = f"{out}/staged"
-    seen.select(*ENVELOPE_COLUMNS, slot.alias("slot")).write.partitionBy("slot").parquet(staged)
-    arrived = spark.read.parquet(staged)
-    for (number,) in arrived.select("slot").distinct().orderBy("slot").collect():
-        arrived.where(F.col("slot") == number).select(*ENVELOPE_COLUMNS).write.parquet(f"{out}/topic/{number}")
+    for _ in topic_by_slot(spark, seen.withColumn("slot", slot), out):
         streams.run(start(stream_topic(spark, f"{out}/topic")))
 
 
@@ -96,3 +103,22 @@ def watermark_drop_report(spark: SparkSession, data_dir: str, slot_hours: int =
     )
     schema = "partition int, offset bigint, timestamp timestamp, window_start timestamp, batch_start timestamp, watermark timestamp"
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out}/report/dropped")
+
+
+def scheduled_stats_runs(spark: SparkSession, data_dir: str, start_time: dt.time = dt.time(12, 0, 30)) -> DataFrame:
+    """The statistics table of a chain that runs once a day at ``start_time`` (UTC) and ends each time.
+
+    A run reads the records from before its start that no earlier run has read,
+    and goes on from the positions, windows and table that the last one left.
+    ``updated_in`` is the start of the last run that changed a row.
+    """
+    use_utc(spark)
+    out = run_dir(spark, "scheduled_stats_runs")
+    day, offset = 24 * 3600, (start_time.hour * 60 + start_time.minute) * 60 + start_time.second
+    next_start = (F.floor((F.unix_seconds("timestamp") - offset) / day) + 1) * day + offset
+    for start in topic_by_slot(spark, tables.raw_messages(spark, data_dir).withColumn("slot", next_start), out):
+        began = dt.datetime.fromtimestamp(start, dt.timezone.utc)
+        run_stats_chain(stream_topic(spark, f"{out}/topic"), out, published_at=began)
+    changes = decode_stats(read_topic(spark, f"{out}/changelog")).where(F.col("city").isNotNull())
+    updated = changes.groupBy(*STATS_KEYS).agg(F.max("timestamp").alias("updated_in"))
+    return read_table(spark, f"{out}/table").join(updated, list(STATS_KEYS))

@@ -11,6 +11,7 @@ which its consumers (upserts keyed by window and city) absorb.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -84,21 +85,25 @@ def window_updates(
     return window_stats(events.withWatermark("ts", watermark), length)
 
 
-def changelog_records(stats: DataFrame, batch_id: int, partitions: int = CHANGELOG_PARTITIONS) -> DataFrame:
+def changelog_records(
+    stats: DataFrame, batch_id: int, partitions: int = CHANGELOG_PARTITIONS, published_at: dt.datetime | None = None
+) -> DataFrame:
     """Window statistics as changelog topic records.
 
     The key is the window start, so all versions of a group land in one
     partition. The offset holds the micro-batch, the task and the row, so it is
     unique and rises with the micro-batches. A replayed micro-batch gets the
-    same offsets, as its groups are hashed and sorted the same way.
+    same offsets, as its groups are hashed and sorted the same way. Records are
+    stamped with ``published_at``, or with the current time.
     """
+    now = F.lit(published_at) if published_at else F.current_timestamp()
     msgs = encode_stats(stats).sortWithinPartitions("window_start", "city")
     row = F.monotonically_increasing_id().bitwiseAND((1 << TASK_ROW_BITS) - 1)
     task = F.shiftleft(F.spark_partition_id().cast("bigint"), TASK_ROW_BITS)
     return envelopes(
         msgs.withColumn("offset", F.lit(batch_id << BATCH_SHIFT).cast("bigint") + task + row)
         .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
-        .withColumn("timestamp", F.current_timestamp()),
+        .withColumn("timestamp", now),
         CHANGELOG_TOPIC,
         key="key",
     )
@@ -120,6 +125,7 @@ def start_window_job(
     trigger: Trigger = Trigger(),
     name: str | None = None,
     kafka_servers: str | None = None,
+    published_at: dt.datetime | None = None,
 ) -> StreamingQuery:
     """The main window job: publish every touched group's current value.
 
@@ -128,17 +134,19 @@ def start_window_job(
     micro-batch, replaced if it is published again), published to the changelog
     topic of ``kafka_servers``, printed to the console as
     key and JSON text (``console_rows`` rows, truncated) and passed to
-    ``on_batch``.
+    ``on_batch``. ``published_at`` stamps the changelog records of a run that
+    stands for a certain time.
     """
     updates = window_updates(topic_stream, length, watermark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        records = changelog_records(batch, batch_id, published_at=published_at)
         try:
             if changelog_dir:
-                changelog_records(batch, batch_id).write.mode("overwrite").parquet(f"{changelog_dir}/{batch_id:012d}")
+                records.write.mode("overwrite").parquet(f"{changelog_dir}/{batch_id:012d}")
             if kafka_servers:
-                write_kafka_topic(changelog_records(batch, batch_id), kafka_servers, CHANGELOG_TOPIC)
+                write_kafka_topic(records, kafka_servers, CHANGELOG_TOPIC)
             if console_rows:
                 print(f"-------- window updates, batch {batch_id} --------")
                 encode_stats(batch).select("key", "value").show(console_rows, truncate=True)
