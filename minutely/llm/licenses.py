@@ -4,7 +4,9 @@ Every text is cut into overlapping windows of about a template's length. The
 smallest values of several hashes over a window's 5-word shingles are compared
 with the template's own; the number of hashes follows from the wanted chance of
 at least one match. Around windows that match, the places that hold enough of the
-template's shingles are then found exactly, wherever the windows begin.
+template's shingles are then found exactly, wherever the windows begin. Short
+notices, of which every word counts, have shorter shingles and a window at every
+word.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import DataFrame
 from minutely.llm import words
 
 WIDTH = 5
+#: Words in a shingle of a short notice.
+SHORT_WIDTH = 3
 CONTAINED_PERCENT = 80
 #: Chance to retrieve a template that is there; the rest of the settings follow from it.
 RECALL = 0.9999
@@ -127,6 +131,17 @@ class _Template(NamedTuple):
     minima: np.ndarray
 
 
+class _Wording(NamedTuple):
+    """A short notice, with its smallest shingle hash and where in the notice that shingle begins."""
+
+    name: str
+    group: str
+    hashes: np.ndarray
+    width: int
+    minimum: int
+    place: int
+
+
 def _hash(shingles: np.ndarray, number: int) -> np.ndarray:
     return words.mix(shingles ^ np.uint64(0x9E3779B97F4A7C15 * (number + 1) & (1 << 64) - 1))
 
@@ -242,19 +257,48 @@ def _place(found: np.ndarray, shingles: np.ndarray, need: int, width: int) -> tu
     return places[left], places[right], len(set(inside))
 
 
-def _stated(counted: words.Words, wordings: dict[int, list[tuple[str, str, np.ndarray]]]) -> Iterator[tuple]:
-    """(text, notice, first and last word) of each wording that stands word by word; the longest of those that overlap."""
-    ends = np.flatnonzero(np.isin(counted.hashes, np.array(list(wordings), np.uint64)))
+def _short_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashed shingles of ``width`` words, for each word that begins one; texts are not told apart."""
+    joined = hashes
+    for k in range(1, width):
+        joined = words.mix(joined[:-1]) + hashes[k:]
+    return _hash(joined, 0)
+
+
+def _wording(name: str, group: str, hashes: np.ndarray) -> _Wording:
+    width = min(SHORT_WIDTH, len(hashes))
+    shingles = _short_shingles(hashes, width)
+    return _Wording(name, group, hashes, width, int(shingles.min()), int(shingles.argmin()))
+
+
+def _short_notices(counted: words.Words, wordings: list[_Wording]) -> Iterator[tuple]:
+    """(text, notice, first and last word) of each wording that a text holds in full; the longest of those that overlap.
+
+    Windows are as long as the wording and begin at every word, so the window
+    that holds it has its shingles and no others. Their smallest hash is then
+    the same, at the same place, and a single band finds every one. Windows that
+    it finds are compared word by word.
+    """
     found = []
-    for last, same_end in wordings.items():
-        here = ends[counted.hashes[ends] == np.uint64(last)]
-        for name, group, hashes in same_end if len(here) else ():
-            start = here - len(hashes) + 1
-            owner = np.searchsorted(counted.first, here, side="right") - 1
-            start = start[start >= counted.first[owner]]
-            for j, word in enumerate(hashes):
+    for width in sorted({w.width for w in wordings}):
+        same_width = [w for w in wordings if w.width == width]
+        hashed = _short_shingles(counted.hashes, width)
+        known = np.zeros(1 << 16, bool)
+        known[[w.minimum >> 48 for w in same_width]] = True
+        hits = np.flatnonzero(known[hashed >> np.uint64(48)])
+        places = {m: hits[hashed[hits] == np.uint64(m)] for m in {w.minimum for w in same_width}}
+        for wording in same_width:
+            size = len(wording.hashes)
+            start = places[wording.minimum] - wording.place
+            start = start[(start >= 0) & (start + size <= len(counted.hashes))]
+            if not len(start):
+                continue
+            owner = np.searchsorted(counted.first, start, side="right") - 1
+            start = start[start + size <= counted.first[owner + 1]]
+            start = start[hashed[start[:, None] + np.arange(size - width + 1)].min(axis=1) == np.uint64(wording.minimum)]
+            for j, word in enumerate(wording.hashes):
                 start = start[counted.hashes[start + j] == word]
-            found += [(group, int(at), int(at) + len(hashes) - 1, name) for at in start]
+            found += [(wording.group, int(at), int(at) + size - 1, wording.name) for at in start]
     kept: list[tuple] = []
     for row in sorted(found, key=lambda r: (r[0], r[1], -r[2])):
         if not kept or kept[-1][0] != row[0] or row[1] > kept[-1][2]:
@@ -296,20 +340,19 @@ def scan_licenses(
     of notices gives no row. Notices without words are ignored.
     """
     templates: list[_Template] = []
-    wordings: dict[int, list[tuple[str, str, np.ndarray]]] = {}
+    wordings: list[_Wording] = []
     for name, texts in notices.items():
         for text in (texts,) if isinstance(texts, str) else texts:
             bare = _bare_words(pa.array([text]))[0]
             if isinstance(texts, str) and len(bare.hashes) >= WIDTH:
                 templates.append(_template(name, bare, percent))
             elif len(bare.hashes):
-                group = name if isinstance(texts, str) else ""
-                wordings.setdefault(int(bare.hashes[-1]), []).append((name, group, bare.hashes))
+                wordings.append(_wording(name, name if isinstance(texts, str) else "", bare.hashes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             counted, number = _bare_words(batch.column("text"))
-            rows = [(owner, name, int(number[i]), int(number[j]), 1.0) for owner, name, i, j in _stated(counted, wordings)]
+            rows = [(owner, name, int(number[i]), int(number[j]), 1.0) for owner, name, i, j in _short_notices(counted, wordings)]
             found, text = words.shingles(counted, WIDTH) if len(counted.hashes) else (counted.hashes, number)
             for owner, index, first, last, shared in _scan(found, text, templates, percent) if templates and len(found) else ():
                 begin, end = int(counted.first[owner]), int(counted.first[owner + 1])

@@ -190,6 +190,38 @@ def test_a_license_notice_is_placed_whole_wherever_it_begins(spark):
         assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["containment"]) for r in got) == expected
 
 
+def test_short_license_notices_equal_a_scan_of_every_position(spark):
+    """Texts made of the notices' own words, so that many come near a notice and some are one."""
+    wordings = {
+        "one": ("GPL-2.0",),
+        "two": ("MIT License", "GPL v2"),
+        "lines": ("under the MIT License", "licensed under the MIT License", "under the GPL v2", "the the the MIT the the"),
+    }
+    vocabulary = sorted({w for texts in wordings.values() for t in texts for w in t.split()})
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(60))) for _ in range(400)]
+    texts += [t for same in wordings.values() for t in same] + ["", None]
+    expected = set()
+    for n, text in enumerate(texts):
+        said = (text or "").lower().split()
+        places = {
+            (i, i + len(w) - 1, name)
+            for name, same in wordings.items()
+            for w in (t.lower().split() for t in same)
+            for i in range(len(said) - len(w) + 1)
+            if said[i : i + len(w)] == w
+        }
+        kept = []
+        for first, last, name in sorted(places, key=lambda p: (p[0], -p[1])):
+            if not kept or first > kept[-1][1]:
+                kept.append((first, last, name))
+            elif last - first > kept[-1][1] - kept[-1][0]:
+                kept[-1] = (first, last, name)
+        expected |= {(n, name, first, last) for first, last, name in kept}
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), wordings).collect()
+    assert {tuple(r)[:4] for r in got} == expected and len(got) == len(expected) > 400
+
+
 def test_license_notices_in_other_words_and_places(spark):
     header = licenses.NOTICES["AGPL"]
     texts = {
