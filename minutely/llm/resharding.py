@@ -1,8 +1,8 @@
 """Move documents between shards so that sizes fit new capacities, moving the fewest bytes.
 
-Each old shard is cut into blocks by a hash of the document id, so blocks are
-small and of like size even where one source or one repeated text fills a
-shard. A minimum-cost flow from old shard sizes to new capacities says how many
+Each old shard is cut into blocks by a hash of document id and text, so blocks
+are small and of like size even where one source or one repeated text fills a
+shard, or many documents have no id. A minimum-cost flow from old shard sizes to new capacities says how many
 bytes must move between which shards; whole blocks are then chosen to carry it.
 Only the shards that gain or lose a block are written anew.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from minutely.llm.storage import stored
 
+#: Blocks of an old shard, at least; a larger corpus has more, of about so many rows, as a task sorts whole blocks.
 BLOCKS_PER_SHARD = 1024
+ROWS_PER_BLOCK = 1 << 15
 # Columns that exist only while shards are filled.
 _BLOCK, _FIRST_SLOT = "_resharding_block", "_resharding_first_slot"
 
@@ -91,12 +93,13 @@ def assign_blocks(sizes: dict[tuple[int, int], int], old: int, new: int) -> dict
     return place
 
 
-def reshard(docs: DataFrame, old_shard: Column, old: int, new: int, blocks: int = BLOCKS_PER_SHARD) -> DataFrame:
+def reshard(docs: DataFrame, old_shard: Column, old: int, new: int, blocks: int | None = None) -> DataFrame:
     """Spread ``docs`` over ``new`` shards of nearly equal bytes and write the shards that change.
 
     ``docs`` needs ``doc_id`` and ``text``; ``old_shard`` gives each row's
-    present shard, 0 to ``old`` - 1. At most ``old * blocks`` block sizes reach
-    the Spark driver. Returns the columns of ``docs`` with ``size`` (UTF-8 bytes
+    present shard, 0 to ``old`` - 1. Each is cut into ``blocks`` blocks, by
+    default as many as the number of rows asks for; the Spark driver gets one
+    size for each block, about 30 for a million rows. Returns the columns of ``docs`` with ``size`` (UTF-8 bytes
     plus 1), ``old_shard``, ``shard`` and ``slot`` (the row's place in its
     shard, from 0 without gaps), read from the written files for changed shards. Columns of
     ``docs`` with these names are replaced. Repeated rows, and rows without an id or
@@ -104,11 +107,13 @@ def reshard(docs: DataFrame, old_shard: Column, old: int, new: int, blocks: int
     of each other; a single document larger than a share cannot be split.
     """
     spark = docs.sparkSession
+    if blocks is None:
+        blocks = max(BLOCKS_PER_SHARD, docs.count() // (old * ROWS_PER_BLOCK))
     cut = docs.withColumns(
         {
             "size": text_bytes(F.col("text")),
             "old_shard": old_shard.cast("int"),
-            _BLOCK: F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"),
+            _BLOCK: F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"),
         }
     )
     rows = cut.groupBy("old_shard", _BLOCK).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()

@@ -138,6 +138,16 @@ def test_resharding_keeps_other_columns_and_makes_equal_shards(spark):
     assert resharding.reshard(docs.limit(0), F.lit(0), 2, 4).count() == 0
 
 
+def test_resharding_cuts_large_shards_into_more_blocks_and_spreads_rows_without_id(spark, monkeypatch):
+    monkeypatch.setattr(resharding, "BLOCKS_PER_SHARD", 2)
+    monkeypatch.setattr(resharding, "ROWS_PER_BLOCK", 10)
+    rows = [(None, f"text {i:04d}") for i in range(2000)]
+    placed = resharding.reshard(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(0), 1, 4).collect()
+    assert sorted(r["text"] for r in placed) == [text for _, text in rows]
+    held = Counter(r["shard"] for r in placed)
+    assert len(held) == 4 and max(held.values()) - min(held.values()) <= 20
+
+
 def test_flow_moves_the_fewest_bytes():
     flow = resharding.min_cost_flow([10, 2, 3], [5, 5, 5], [[0, 1, 1], [1, 0, 1], [1, 1, 0]])
     assert [sum(row) for row in flow] == [10, 2, 3] and [sum(column) for column in zip(*flow, strict=True)] == [5, 5, 5]
