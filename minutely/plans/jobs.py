@@ -754,11 +754,9 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route raw messages without a usable payload to a quarantine folder; return the quarantine."""
+    """Set raw messages without a usable payload apart from the rest of the stream; return those set apart."""
     out = run_dir(spark, "stream_parse_quarantine")
-    q = streams.start_quarantine(_raw_stream(spark, data_dir), f"{out}/quarantine", f"{out}/passed", f"{out}/checkpoint")
-    streams.run(q)
-    schema = "partition int, offset bigint, timestamp timestamp, reason string, text string"
-    quarantined = spark.read.schema(schema).parquet(f"{out}/quarantine")
-    return quarantined.select("partition", "offset", "timestamp", "reason", "text")
-
+    streams.run(streams.start_quarantine(_raw_stream(spark, data_dir), f"{out}/records", f"{out}/checkpoint"))
+    schema = "partition int, offset bigint, timestamp timestamp, reason string, value binary, outcome string"
+    quarantined = spark.read.schema(schema).parquet(f"{out}/records").where("outcome = 'quarantined'")
+    return quarantined.select("partition", "offset", "timestamp", "reason", decode_utf8("value").alias("text"))

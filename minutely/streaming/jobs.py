@@ -256,27 +256,17 @@ def with_quarantine_reason(records: DataFrame, value: str = "value") -> DataFram
     return once.withColumn("reason", reason).drop("_k")
 
 
-def start_quarantine(
-    topic_stream: DataFrame,
-    quarantine_dir: str,
-    passed_dir: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Route records without a usable payload to ``quarantine_dir``; pass the rest on unchanged."""
+def start_quarantine(topic_stream: DataFrame, out_dir: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Split records by whether they carry a usable payload, in one pass over each micro-batch.
+
+    Records are written unchanged, with ``reason``, under ``outcome=passed`` or
+    ``outcome=quarantined`` of their micro-batch's folder.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            flagged = with_quarantine_reason(batch)
-            flagged.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "timestamp", "reason", decode_utf8("value").alias("text")
-            ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-            flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                f"{passed_dir}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+        split = with_quarantine_reason(batch).withColumn("outcome", outcome)
+        split.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = topic_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
