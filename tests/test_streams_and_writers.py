@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from minutely.functions.messages import decode_stats
-from minutely.plans import jobs
-from minutely.plans.backfill import read_slices
+from minutely.plans import backfill, jobs
+from minutely.plans.backfill import backfill_in_slices, read_slices
 from minutely.session import run_dir
 from minutely.sources import tables
 from minutely.sources.topics import read_topic
@@ -141,6 +141,30 @@ def test_backfill_in_slices_matches_and_resumes(spark, small):
     assert_keyed_equal(rows_of(jobs.backfill_window_stats_in_slices(spark, small, slice_size=50, work_dir=work)), exp, 2)
 
 
+def test_backfill_reads_the_topic_once_for_many_slices(spark, small):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    raw = tables.raw_messages(spark, small)
+    counted = raw.withColumn("value", F.udf(seen, "binary").asNondeterministic()("value"))
+    got = backfill_in_slices(spark, counted, run_dir(spark, "backfill-once"), slice_size=50)
+    assert_keyed_equal(rows_of(got), _stats(small), 2)
+    assert read.value == raw.count()
+
+
+def test_backfill_goes_on_after_the_last_completed_slice(spark, small, monkeypatch):
+    """Two slices a pass; the second run finds slices 0 to 2 stored and adds the others."""
+    monkeypatch.setattr(backfill, "SLICES_PER_PASS", 2)
+    work, raw = run_dir(spark, "backfill-resumed"), tables.raw_messages(spark, small)
+    backfill_in_slices(spark, raw.where("offset < 150"), work, slice_size=50)
+    assert backfill.last_completed_slice(spark, work) == 2
+    got = backfill_in_slices(spark, raw.where("offset >= 150"), work, slice_size=50)
+    assert_keyed_equal(rows_of(got), _stats(small), 2)
+
+
 def test_synthetic_event_generation_laws(spark, small):
     pools = M.load(small, "name_pools")
     by_pool = {p: {r["value"] for r in pools if r["pool"] == p} for p in ("first_name", "last_name", "city")}
